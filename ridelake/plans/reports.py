@@ -9,11 +9,15 @@ command line; the computations themselves live in ``analyses``, ``quality``,
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import slicing
-from ridelake.plans import analyses, objects, quality, runlog
+from ridelake.plans import analyses, feed, lakeops, loads, objects, quality, runlog
 from ridelake.sources.tables import read_table, read_trips
+from ridelake.sources.workspace import new_folder
 
 # The inclusive day range the range report reads by default: the first quarter of 2024.
 DEFAULT_RANGE = ("2024-01-01", "2024-03-31")
@@ -183,3 +187,28 @@ def lake_bytes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def small_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return objects.small_file_report(read_table(spark, tables_dir, "lake_objects"))
+
+
+def days_touched_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.days_touched(read_trips(spark, tables_dir), read_table(spark, tables_dir, "trip_feed"))
+
+
+def feed_redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.dedup_redeliveries(read_table(spark, tables_dir, "trip_feed"))
+
+
+def ingest_register_analyze(spark: SparkSession, tables_dir: str, lag_days: int = 200) -> DataFrame:
+    """Load every source day through the lagged schedule into a new lake, register it, count from the table."""
+    trips = read_trips(spark, tables_dir)
+    lo, hi = loads.source_day_span(trips)
+    lag = dt.timedelta(days=lag_days)
+    name = f"default.trip_lake_{uuid.uuid4().hex[:10]}"
+    return lakeops.ingest_register_analyze(
+        spark, trips, lo + lag, hi + lag, new_folder(spark, "lake"), name, lag_days
+    )
+
+
+DAILY_TRIP_COUNT_OF_LOADED_DAYS_SQL = """
+SELECT CAST(start_time AS DATE) AS date, count(DISTINCT trip_id) AS daily_total_count_trip
+FROM trips WHERE start_time IS NOT NULL GROUP BY 1
+"""
