@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import slicing
-from ridelake.plans import analyses, feed, lakeops, loads, objects, quality, runlog
+from ridelake.plans import analyses, approx, feed, graphs, lakeops, loads, objects, quality, runlog
 from ridelake.sources.tables import read_table, read_trips
 from ridelake.sources.workspace import new_folder
 
@@ -212,3 +212,31 @@ DAILY_TRIP_COUNT_OF_LOADED_DAYS_SQL = """
 SELECT CAST(start_time AS DATE) AS date, count(DISTINCT trip_id) AS daily_total_count_trip
 FROM trips WHERE start_time IS NOT NULL GROUP BY 1
 """
+
+
+def approx_daily_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_trips(read_trips(spark, tables_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_duration_quantiles(read_trips(spark, tables_dir))
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_routes(read_trips(spark, tables_dir))
+
+
+def approx_monthly_distinct_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_distinct_bikes(read_trips(spark, tables_dir))
+
+
+def trip_sample_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.trip_sample_per_day(read_trips(spark, tables_dir))
+
+
+def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.station_pagerank(read_trips(spark, tables_dir))
+
+
+def route_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.route_graph_components(read_trips(spark, tables_dir))
