@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import slicing
-from ridelake.plans import analyses, approx, feed, graphs, lakeops, loads, objects, quality, runlog
+from ridelake.plans import analyses, approx, feed, graphs, lakeops, loads, models, objects, quality, runlog
 from ridelake.sources.tables import read_table, read_trips
 from ridelake.sources.workspace import new_folder
 
@@ -240,3 +240,23 @@ def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.route_graph_components(read_trips(spark, tables_dir))
+
+
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.trip_duration_model(read_trips(spark, tables_dir))
+
+
+def end_station_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.end_station_model(read_trips(spark, tables_dir))
+
+
+def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.station_demand_forecast(read_trips(spark, tables_dir))
+
+
+def duration_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.duration_anomaly_flags(read_trips(spark, tables_dir))
+
+
+def station_hourly_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.station_hourly_clusters(read_trips(spark, tables_dir))
