@@ -79,3 +79,12 @@ NINE_ROWS = [
     dict(trip_id="t6", start_time=ts("2024-02-01 09:10:00"), start_station_id=4, end_station_id="2", duration_minutes=0),
     dict(trip_id="t7", start_time=ts("2024-02-29 12:00:00"), start_station_id=5, end_station_id="3", duration_minutes=None),
 ]
+
+
+def expect_failure(action) -> str:
+    """Run ``action``; return the text of the error it raised, or fail if it succeeded."""
+    try:
+        action()
+    except Exception as error:  # Spark surfaces data errors as several exception types
+        return str(error)
+    raise AssertionError("the action was expected to fail but succeeded")
