@@ -94,8 +94,8 @@ def compact(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    before = read_lake(spark, root).select(*PARTITION_COLUMNS).distinct()
     rows = read_lake(spark, root).checkpoint(eager=True)
+    before = rows.select(*PARTITION_COLUMNS).distinct()
     bucket = F.pmod(F.xxhash64(*TRIP_COLUMNS), F.lit(max_files))
     (
         rows.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)

@@ -76,9 +76,16 @@ def _create(spark: SparkSession, name: str, root: str) -> None:
 
 
 def sync_partitions(spark: SparkSession, name: str) -> None:
-    """Add partitions for new directories, drop those whose directories are gone, refresh listings."""
+    """Add partitions for new directories, drop those whose directories are gone, refresh listings.
+
+    Replaced days keep their partition but not their files, so cached file
+    listings under the table's location are dropped as well.
+    """
     spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
-    spark.catalog.refreshTable(name)
+    spark.sql(f"REFRESH TABLE {quote_name(name)}")
+    location = table_location(spark, name)
+    if location:
+        spark.catalog.refreshByPath(location)
 
 
 def create_or_update_table(spark: SparkSession, name: str, root: str) -> str:

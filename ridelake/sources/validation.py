@@ -143,8 +143,10 @@ def validate_lake(spark: SparkSession, root: str) -> DataFrame:
     if not fs.exists(spark, root):
         return spark.createDataFrame([], FINDING_SCHEMA)
     base = fs.qualify(spark, root) + "/"
-    # Footers are read once; the cached findings serve both the file list and the result.
-    checked = check_files(spark, root).cache()
+    # Footers are read once.  The findings are checkpointed rather than cached: a
+    # cached plan would be reused by the next validation of the same root and
+    # serve a stale file listing.
+    checked = check_files(spark, root).checkpoint(eager=True)
     blocked = checked.where(F.col("kind").isin(*BLOCKING_KINDS)).select("path")
     readable = (
         checked.where(F.col("path").endswith(".parquet"))
