@@ -32,13 +32,17 @@ def day_bounds(day: str | dt.date) -> tuple[Column, Column]:
 def days_filter(days: list[str] | list[dt.date]) -> Column:
     """Rows starting on any of ``days``.
 
-    A single day becomes a range on ``start_time`` that the Parquet reader pushes
-    down; several days become an ``IN`` over the derived date.
+    The days' overall span becomes a range on ``start_time`` that the Parquet
+    reader pushes down; with several days an ``IN`` over the derived date then
+    keeps exactly those days.
     """
-    if len(days) == 1:
-        lo, hi = day_bounds(days[0])
-        return (F.col("start_time") >= lo) & (F.col("start_time") < hi)
-    return trip_date().isin([F.lit(str(d)).cast("date") for d in days])
+    ordered = sorted(str(d) for d in days)
+    lo, _ = day_bounds(ordered[0])
+    _, hi = day_bounds(ordered[-1])
+    span = (F.col("start_time") >= lo) & (F.col("start_time") < hi)
+    if len(ordered) == 1:
+        return span
+    return span & trip_date().isin([F.lit(d).cast("date") for d in ordered])
 
 
 def with_partition_columns(df: DataFrame) -> DataFrame:

@@ -84,18 +84,21 @@ def misplaced_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
-    """Rewrite every partition into at most ``max_files`` files without changing its rows.
-
-    The lake's rows are checkpointed first (a reliable copy in the checkpoint
-    folder, which also separates the new files from the ones being replaced),
-    spread over ``max_files`` hash buckets per partition, and written back with
-    one dynamic-partition-overwrite job.  Returns, per partition present before,
-    its row count and file count afterwards.
+    """Rewrite every partition holding more than ``max_files`` files into at most that many.
+
+    Partitions already within the limit are not touched.  The rows of the others
+    are selected by a semi-join on the partition columns (so only their files are
+    read), checkpointed (a reliable copy that also separates the new files from the
+    ones being replaced), spread over ``max_files`` hash buckets per partition and
+    written back in one dynamic-partition-overwrite job.  Returns, per partition
+    present before, its row count and file count afterwards.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    rows = read_lake(spark, root).checkpoint(eager=True)
-    before = rows.select(*PARTITION_COLUMNS).distinct()
+    files_before = parquet_files(spark, root).groupBy("date", "hour").agg(F.count(F.lit(1)).alias("files"))
+    partitions = files_before.select("date", "hour").checkpoint(eager=True)
+    crowded = files_before.where(F.col("files") > max_files).select("date", "hour")
+    rows = read_lake(spark, root).join(crowded, PARTITION_COLUMNS, "left_semi").checkpoint(eager=True)
     bucket = F.pmod(F.xxhash64(*TRIP_COLUMNS), F.lit(max_files))
     (
         rows.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)
@@ -106,7 +109,7 @@ def compact(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
     )
     files = parquet_files(spark, root).groupBy("date", "hour").agg(F.count(F.lit(1)).alias("file_count"))
     return (
-        before.join(partition_counts(spark, root), PARTITION_COLUMNS, "left")
+        partitions.join(partition_counts(spark, root), PARTITION_COLUMNS, "left")
         .join(files, PARTITION_COLUMNS, "left")
         .select(
             "date",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.conf import DEFAULT_LAG_DAYS
-from ridelake.operators.slicing import cap_per_day, with_partition_columns
+from ridelake.operators.slicing import cap_per_day, days_filter, with_partition_columns
 from ridelake.plans import runlog
 from ridelake.schema import TRIP_SCHEMA
 from ridelake.sources import fs
@@ -115,8 +115,7 @@ def backfill_from_run_log(
         by_cap.setdefault(int(r["row_limit"]), []).append(r["target_date"])
     parts = []
     for cap, days in sorted(by_cap.items()):
-        wanted = [F.lit(str(d)).cast("date") for d in days]
-        day_rows = with_partition_columns(trips.where(F.to_date("start_time").isin(wanted)))
+        day_rows = with_partition_columns(trips.where(days_filter(days)))
         parts.append(cap_per_day(day_rows, cap))
     rows = parts[0]
     for p in parts[1:]:

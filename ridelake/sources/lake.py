@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.schema import PARTITION_COLUMNS, SOURCE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from ridelake.schema import PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from ridelake.sources import fs
 
 
@@ -64,15 +64,6 @@ def read_lake_days(spark: SparkSession, root: str, days: Iterable[str | dt.date]
     return out
 
 
-def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ten source columns of specific Parquet files, with each row's file path."""
-    if not paths:
-        return spark.createDataFrame([], SOURCE_SCHEMA).withColumn("file_path", F.lit(None).cast("string"))
-    return spark.read.schema(SOURCE_SCHEMA).parquet(*paths).select(
-        "*", F.col("_metadata.file_path").alias("file_path")
-    )
-
-
 def existing_hours(spark: SparkSession, root: str, days: Iterable[dt.date]) -> dict[dt.date, set[str]]:
     """The hour directories the lake has for each of ``days``."""
     days = sorted(set(days))

@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 from ridelake.functions.columns import hour_text
 from ridelake.schema import SOURCE_SCHEMA
 from ridelake.sources import fs
-from ridelake.sources.lake import read_files
 
 BLOCKING_KINDS = ("unreadable", "type_conflict")
 
@@ -120,9 +119,18 @@ def check_files(spark: SparkSession, root: str) -> DataFrame:
     return stray.unionByName(footers)
 
 
-def misplaced_by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Per file, rows whose start date or hour differs from its directory (NULL start counts)."""
-    rows = read_files(spark, paths).select("start_time", "file_path")
+def misplaced_by_file(spark: SparkSession, root: str, skip: list[str]) -> DataFrame:
+    """Per data file, rows whose start date or hour differs from its directory (NULL start counts).
+
+    The lake's ``date=*/hour=*/*.parquet`` files are scanned for ``start_time``
+    only; files in ``skip`` (those that cannot be read as declared) are excluded by
+    a predicate on the file path, which prunes them before any is opened.
+    """
+    from ridelake.sources.lake import read_lake
+
+    rows = read_lake(spark, root).select("start_time", F.col("_metadata.file_path").alias("file_path"))
+    if skip:
+        rows = rows.where(~F.col("file_path").isin(skip))
     dir_date = F.regexp_extract("file_path", r"/date=([^/]*)/", 1)
     dir_hour = F.regexp_extract("file_path", r"/hour=([^/]*)/", 1)
     wrong = (
@@ -147,15 +155,10 @@ def validate_lake(spark: SparkSession, root: str) -> DataFrame:
     # cached plan would be reused by the next validation of the same root and
     # serve a stale file listing.
     checked = check_files(spark, root).checkpoint(eager=True)
-    blocked = checked.where(F.col("kind").isin(*BLOCKING_KINDS)).select("path")
-    readable = (
-        checked.where(F.col("path").endswith(".parquet"))
-        .select("path")
-        .distinct()
-        .join(blocked, "path", "left_anti")
-    )
-    paths = [r["path"] for r in readable.collect()]
-    findings = checked.where(F.col("kind") != "ok").unionByName(misplaced_by_file(spark, paths))
+    blocked = [r["path"] for r in checked.where(F.col("kind").isin(*BLOCKING_KINDS)).select("path").distinct().collect()]
+    findings = checked.where(F.col("kind") != "ok")
+    if fs.glob(spark, f"{root}/date=*/hour=*/*.parquet"):
+        findings = findings.unionByName(misplaced_by_file(spark, root, blocked))
     relative = F.when(F.col("path").startswith(base), F.expr(f"substring(path, {len(base) + 1})")).otherwise(
         F.col("path")
     )
