@@ -36,10 +36,12 @@ def parquet_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", "length")
     )
+    date_text = F.regexp_extract("path", _DIR_DATE, 1)
+    hour_text_ = F.regexp_extract("path", _DIR_HOUR, 1)
     return listing.select(
         "path",
-        F.to_date(F.regexp_extract("path", _DIR_DATE, 1)).alias("date"),
-        F.regexp_extract("path", _DIR_HOUR, 1).alias("hour"),
+        F.when(date_text != "", F.try_to_date(date_text, "yyyy-MM-dd")).alias("date"),
+        F.when(F.col("path").rlike(_DIR_HOUR), hour_text_).alias("hour"),
         "length",
     )
 
