@@ -538,3 +538,72 @@ def daily_trip_count_in_range_sql(first: str, last: str) -> str:
 SELECT CAST(start_time AS DATE) AS date, count(DISTINCT trip_id) AS daily_total_count_trip FROM trips
 WHERE CAST(start_time AS DATE) BETWEEN DATE '{first}' AND DATE '{last}' GROUP BY 1
 """
+
+
+def station_flow_imbalance_weekly(trips: DataFrame) -> DataFrame:
+    """Per station and ISO week (Monday start): departures, arrivals, net, and days ending in deficit.
+
+    Built on the daily net flow, so arrivals count on their end date and end ids
+    name a station only when they are ASCII digits.  ``deficit_days`` counts the
+    days of the week on which the station lost more bikes than it received, which
+    is where rebalancing crews are needed.
+    """
+    daily = station_net_flow_daily(trips)
+    return daily.groupBy("station_id", F.date_trunc("week", F.col("date")).cast("date").alias("week_start")).agg(
+        F.sum("departures").cast("bigint").alias("departures"),
+        F.sum("arrivals").cast("bigint").alias("arrivals"),
+        F.sum("net").cast("bigint").alias("net"),
+        F.count_if(F.col("net") < 0).alias("deficit_days"),
+    )
+
+
+STATION_FLOW_IMBALANCE_WEEKLY_SQL = (
+    "WITH daily AS ("
+    + STATION_NET_FLOW_DAILY_SQL
+    + """)
+SELECT station_id, CAST(date_trunc('week', date) AS DATE) AS week_start, CAST(sum(departures) AS BIGINT) AS departures,
+       CAST(sum(arrivals) AS BIGINT) AS arrivals, CAST(sum(net) AS BIGINT) AS net,
+       count(*) FILTER (WHERE net < 0) AS deficit_days
+FROM daily GROUP BY 1, 2
+"""
+)
+
+
+# Characters folded before grouping pass types: full-width forms U+FF01..U+FF5E map onto
+# ASCII U+0021..U+007E; the ideographic space U+3000 and the no-break space U+00A0 map onto a space.
+FULL_WIDTH_FORMS = "".join(chr(0xFF01 + i) for i in range(94)) + "\u3000\u00a0"
+ASCII_FORMS = "".join(chr(0x21 + i) for i in range(94)) + "  "
+
+
+def canonical_pass(col: str = "subscriber_type"):
+    """Pass type folded for grouping: full-width forms to ASCII, runs of spaces to one, trimmed, lower case."""
+    folded = F.translate(F.col(col), FULL_WIDTH_FORMS, ASCII_FORMS)
+    return F.lower(F.trim(F.regexp_replace(folded, " +", " ")))
+
+
+def pass_type_daily(trips: DataFrame) -> DataFrame:
+    """Per day and canonical pass type: rows, distinct trips and how many raw spellings were merged.
+
+    Operators type pass names with varying case, spacing and full-width letters;
+    folding them shows the true product mix.  NULL pass types stay one group.
+    """
+    timed = _timed(trips).select(
+        trip_date().alias("date"), canonical_pass().alias("pass_type"), "subscriber_type", "trip_id"
+    )
+    return timed.groupBy("date", "pass_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("trip_id").alias("distinct_trips"),
+        F.count_distinct("subscriber_type").alias("spellings"),
+    )
+
+
+PASS_TYPE_DAILY_SQL = (
+    "SELECT CAST(start_time AS DATE) AS date, lower(trim(regexp_replace(translate(subscriber_type, '"
+    + FULL_WIDTH_FORMS
+    + "', '"
+    + ASCII_FORMS.replace("'", "''")
+    + """'), ' +', ' ', 'g'))) AS pass_type,
+       count(*) AS rows, count(DISTINCT trip_id) AS distinct_trips, count(DISTINCT subscriber_type) AS spellings
+FROM trips WHERE start_time IS NOT NULL GROUP BY 1, 2
+"""
+)

@@ -260,3 +260,11 @@ def duration_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_hourly_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.station_hourly_clusters(read_trips(spark, tables_dir))
+
+
+def station_flow_imbalance_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyses.station_flow_imbalance_weekly(read_trips(spark, tables_dir))
+
+
+def pass_type_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyses.pass_type_daily(read_trips(spark, tables_dir))
