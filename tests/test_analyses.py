@@ -35,6 +35,8 @@ SINGLE_TABLE = [
     (analyses.bike_daily_usage, analyses.BIKE_DAILY_USAGE_SQL),
     (analyses.round_trip_share, analyses.ROUND_TRIP_SHARE_SQL),
     (analyses.station_name_variants, analyses.STATION_NAME_VARIANTS_SQL),
+    (analyses.station_flow_imbalance_weekly, analyses.STATION_FLOW_IMBALANCE_WEEKLY_SQL),
+    (analyses.pass_type_daily, analyses.PASS_TYPE_DAILY_SQL),
     (quality.partition_null_profile, quality.PARTITION_NULL_PROFILE_SQL),
     (quality.duplicate_trip_ids, quality.DUPLICATE_TRIP_IDS_SQL),
     (quality.drop_exact_duplicate_trips, quality.DROP_EXACT_DUPLICATE_TRIPS_SQL),
