@@ -45,6 +45,15 @@ def days_filter(days: list[str] | list[dt.date]) -> Column:
     return span & trip_date().isin([F.lit(d).cast("date") for d in ordered])
 
 
+def derive_partition_columns(df: DataFrame) -> DataFrame:
+    """Every row conformed to the ten declared columns, with ``date`` and two-digit ``hour`` appended.
+
+    Rows without ``start_time`` are kept, with NULL partition values; loads drop
+    them (``with_partition_columns``).
+    """
+    return conform_to_source(df).select(*SOURCE_COLUMNS, trip_date().alias("date"), hour_text().alias("hour"))
+
+
 def with_partition_columns(df: DataFrame) -> DataFrame:
     """Conform to the ten declared columns, drop rows without ``start_time`` and append ``date`` and ``hour``."""
     src = conform_to_source(df).where(F.col("start_time").isNotNull())

@@ -257,3 +257,12 @@ SELECT * EXCLUDE (cap, rn) FROM numbered WHERE rn <= cap
 """
 )
 
+
+
+def run_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every timed source row as a new lake in one overwrite job, and read it back."""
+    from ridelake.sources.lake import read_lake, write_lake
+
+    root = new_folder(spark, "lake")
+    write_lake(with_partition_columns(read_trips(spark, tables_dir)), root)
+    return read_lake(spark, root)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import slicing
 from ridelake.plans import analyses, approx, feed, graphs, lakeops, loads, models, objects, quality, runlog
+from ridelake.schema import conform_to_source
 from ridelake.sources.tables import read_table, read_trips
 from ridelake.sources.workspace import new_folder
 
@@ -268,3 +269,41 @@ def station_flow_imbalance_weekly(spark: SparkSession, tables_dir: str) -> DataF
 
 def pass_type_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.pass_type_daily(read_trips(spark, tables_dir))
+
+
+def source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source trips conformed to the ten declared columns."""
+    return conform_to_source(read_trips(spark, tables_dir))
+
+
+SOURCE_SCAN_SQL = """
+SELECT trip_id, subscriber_type, bikeid, start_time, start_station_id, start_station_name, end_time,
+       end_station_id, end_station_name, duration_minutes FROM trips
+"""
+
+
+def derive_partition_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slicing.derive_partition_columns(read_trips(spark, tables_dir))
+
+
+DERIVE_PARTITION_COLUMNS_SQL = """
+SELECT trip_id, subscriber_type, bikeid, start_time, start_station_id, start_station_name, end_time,
+       end_station_id, end_station_name, duration_minutes, CAST(start_time AS DATE) AS date,
+       lpad(CAST(hour(start_time) AS VARCHAR), 2, '0') AS hour
+FROM trips
+"""
+
+
+def day_filter(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Source rows starting on ``day`` (by default the latest source day); the filter reaches the scan."""
+    trips = read_trips(spark, tables_dir)
+    if day is None:
+        day = str(loads.source_day_span(trips)[1])
+    return conform_to_source(trips.where(slicing.days_filter([day])))
+
+
+LATEST_DAY_ROWS_SQL = """
+SELECT trip_id, subscriber_type, bikeid, start_time, start_station_id, start_station_name, end_time,
+       end_station_id, end_station_name, duration_minutes
+FROM trips WHERE CAST(start_time AS DATE) = (SELECT max(CAST(start_time AS DATE)) FROM trips)
+"""

@@ -131,3 +131,26 @@ def replace_days(
     for day in whole + sorted(d for d in clear if d in have):
         _overwrite_day(rows, root, day)
     return sorted(new)
+
+
+def write_lake(rows: DataFrame, root: str) -> None:
+    """Write ``rows`` (the twelve declared columns) as the whole lake at ``root``, replacing what was there."""
+    (
+        rows.select(*TRIP_COLUMNS)
+        .hint("rebalance", *PARTITION_COLUMNS)
+        .write.partitionBy(*PARTITION_COLUMNS)
+        .mode("overwrite")
+        .parquet(root)
+    )
+
+
+def scan_detecting_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The lake read with its schema detected from the files (merged across them).
+
+    Partition values come from the directory names; ``date`` is read as a date
+    and ``hour`` is restored to its two-digit text, whatever type detection gave it.
+    """
+    df = spark.read.option("mergeSchema", "true").option("basePath", root).parquet(f"{root}/date=*/hour=*/*.parquet")
+    return df.withColumn("date", F.col("date").cast("date")).withColumn(
+        "hour", F.lpad(F.col("hour").cast("string"), 2, "0")
+    )
