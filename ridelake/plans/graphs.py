@@ -33,3 +33,18 @@ def route_graph_components(trips: DataFrame) -> DataFrame:
     """Each station with the smallest station id reachable from it over trips in either direction."""
     comps = connected_components(station_edges(trips))
     return comps.select(F.col("node").alias("station_id"), F.col("component").alias("component_id"))
+
+
+# DuckDB statement of the components: the smallest id reachable over undirected station edges.
+ROUTE_GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT start_station_id AS a, TRY_CAST(end_station_id AS BIGINT) AS b FROM trips
+  WHERE start_station_id IS NOT NULL AND regexp_full_match(end_station_id, '[0-9]+')
+    AND TRY_CAST(end_station_id AS BIGINT) IS NOT NULL),
+u AS (SELECT DISTINCT a, b FROM (SELECT a, b FROM e UNION ALL SELECT b, a FROM e)),
+reach(node, seen) AS (
+  SELECT DISTINCT a, a FROM u
+  UNION
+  SELECT u.b, reach.seen FROM reach JOIN u ON u.a = reach.node)
+SELECT node AS station_id, min(seen) AS component_id FROM reach GROUP BY 1
+"""

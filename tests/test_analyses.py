@@ -125,3 +125,11 @@ def test_results_do_not_depend_on_partitioning(nine):
     a = sorted(rows(analyses.daily_ridership_summary(nine)))
     b = sorted(rows(analyses.daily_ridership_summary(nine.repartition(5))))
     assert a == b
+
+
+def test_components_match_recursive_sql(spark, odd_dir):
+    from ridelake.plans import graphs
+
+    assert_same_rows(
+        graphs.route_graph_components(read_trips(spark, odd_dir)), duck_tables(odd_dir), graphs.ROUTE_GRAPH_COMPONENTS_SQL
+    )
