@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("trips", "trip_feed", "stations", "load_runs", "lake_objects")
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -133,3 +133,13 @@ def test_components_match_recursive_sql(spark, odd_dir):
     assert_same_rows(
         graphs.route_graph_components(read_trips(spark, odd_dir)), duck_tables(odd_dir), graphs.ROUTE_GRAPH_COMPONENTS_SQL
     )
+
+
+def test_quarantine_and_comparable_rows_split_the_table(spark, odd_dir):
+    trips = read_trips(spark, odd_dir)
+    bad = quality.end_station_id_quarantine(trips).drop("reason")
+    good = quality.station_comparable(trips)
+    assert bad.count() + good.count() == trips.count()
+    assert good.unionByName(bad).exceptAll(trips).count() == 0
+    reasons = {r["reason"] for r in quality.end_station_id_quarantine(trips).select("reason").distinct().collect()}
+    assert reasons <= {"non_numeric", "non_canonical"}
