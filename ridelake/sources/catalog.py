@@ -68,6 +68,23 @@ def _schema_matches(spark: SparkSession, name: str) -> bool:
     return current == [(f.name, f.dataType) for f in TRIP_SCHEMA.fields]
 
 
+def _missing_trailing_columns(spark: SparkSession, name: str) -> list[T.StructField] | None:
+    """Declared data columns the table lacks, when it holds a leading run of them plus the partitions.
+
+    ``None`` when the table's columns are not such a prefix (another order or type),
+    which ``ADD COLUMNS`` cannot repair.
+    """
+    current = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+    declared_data = [f for f in TRIP_SCHEMA.fields if f.name not in ("date", "hour")]
+    partitions = [(f.name, f.dataType) for f in TRIP_SCHEMA.fields if f.name in ("date", "hour")]
+    if current[-2:] != partitions:
+        return None
+    data = current[:-2]
+    if data != [(f.name, f.dataType) for f in declared_data[: len(data)]]:
+        return None
+    return declared_data[len(data) :]
+
+
 def _create(spark: SparkSession, name: str, root: str) -> None:
     spark.sql(
         f"CREATE TABLE {quote_name(name)} ({declared_columns_ddl()}) USING parquet "
@@ -92,13 +109,18 @@ def create_or_update_table(spark: SparkSession, name: str, root: str) -> str:
     """Point external table ``name`` at the lake ``root``; returns ``create`` or ``update``.
 
     An existing external table with the declared schema and location only has its
-    partitions synchronised.  One with another schema or location is dropped and
-    re-created; dropping an external table removes no files.
+    partitions synchronised; one that lacks trailing declared columns gains them with
+    ``ADD COLUMNS``.  One with another schema or location is dropped and re-created;
+    dropping an external table removes no files.
     """
     action = planned_action(spark, name)
     location = fs.qualify(spark, root)
+    missing = None if action == "create" else _missing_trailing_columns(spark, name)
     if action == "create":
         _create(spark, name, location)
+    elif table_location(spark, name) == location and missing:
+        added = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in missing)
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({added})")
     elif table_location(spark, name) != location or not _schema_matches(spark, name):
         if table_kind(spark, name) != "EXTERNAL":
             raise CatalogError(f"{name} is not external; refusing to drop it")

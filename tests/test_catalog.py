@@ -137,3 +137,14 @@ def test_reconciliation_statuses(spark, nine, workdir):
     extra.write.partitionBy("date", "hour").mode("append").parquet(workdir)
     got = {r["date"].isoformat(): r["status"] for r in lakeops.reconcile_with_source(spark, nine, workdir).collect()}
     assert got == {"2024-01-31": "match", "2024-02-01": "missing", "2024-02-29": "extra"}
+
+
+def test_update_adds_missing_declared_columns_in_place(spark, nine, workdir):
+    name = _name()
+    loads.ingest_day(spark, nine, "2024-01-31", workdir)
+    short = [f for f in catalog.TRIP_SCHEMA.fields if f.name not in ("end_station_name", "duration_minutes")]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in short)
+    spark.sql(f"CREATE TABLE {catalog.quote_name(name)} ({ddl}) USING parquet PARTITIONED BY (`date`, `hour`) LOCATION '{workdir}'")
+    assert catalog.create_or_update_table(spark, name, workdir) == "update"
+    assert spark.table(name).columns == [f.name for f in catalog.TRIP_SCHEMA.fields]
+    assert spark.table(name).where("duration_minutes = 60").count() == 1
