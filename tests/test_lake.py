@@ -218,3 +218,11 @@ def test_declared_scan_hides_extra_fills_missing_and_names_conflicting_file(spar
 def test_read_lake_days_lists_only_those_days(spark, nine, workdir):
     loads.lagged_incremental_load(spark, nine, "2024-08-18", "2024-09-16", workdir)
     assert read_lake_days(spark, workdir, [D(2024, 2, 1), D(2024, 3, 5)]).count() == 3
+
+
+def test_day_reads_touch_only_those_days_files(spark, nine, workdir):
+    loads.lagged_incremental_load(spark, nine, "2024-08-18", "2024-09-16", workdir)
+    files = read_lake_days(spark, workdir, [D(2024, 2, 1)]).inputFiles()
+    assert files and all("/date=2024-02-01/" in f for f in files)
+    pruned = read_lake(spark, workdir).where(F.col("date") == F.lit("2024-02-29").cast("date"))
+    assert "PartitionFilters: [isnotnull(date" in pruned._jdf.queryExecution().executedPlan().toString()
