@@ -149,4 +149,5 @@ def test_anomaly_flags_and_clusters_cover_every_row(trips):
     assert flags.where((F.col("duration_minutes") <= 0) & ~F.col("flagged")).count() == 0
     clusters = models.station_hourly_clusters(trips)
     assert clusters.count() == trips.where("start_time is not null and start_station_id is not null").select("start_station_id").distinct().count()
-    assert {r["profile"] for r in clusters.select("profile").distinct().collect()} <= {"commuter", "leisure"}
+    assert {r["profile"] for r in clusters.select("profile").distinct().collect()} <= {"commuter", "leisure", "too_few_trips"}
+    assert clusters.where("profile = 'too_few_trips' AND departures >= 50").count() == 0
