@@ -90,12 +90,72 @@ def _start_appends(frame: DataFrame, out: str, checkpoint: str, available_now: b
     return w.start()
 
 
-def latest_updates(spark: SparkSession, out: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Per key, the row emitted by the latest batch of an update-mode job."""
-    updates = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(out)
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+
+
+def _newest_snapshot(spark: SparkSession, out: str) -> tuple[str | None, int]:
+    """The newest committed snapshot folder of an update log and the last batch it covers."""
+    from ridelake.sources import fs
+
+    best, upto = None, -1
+    for path in fs.glob(spark, f"{out}/_snapshots/upto=*/_SUCCESS"):
+        folder = path.rsplit("/", 1)[0]
+        n = int(folder.rsplit("=", 1)[1])
+        if n > upto:
+            best, upto = folder, n
+    return best, upto
+
+
+def _log_rows(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """Rows of an update log a reader needs: the newest snapshot plus the batches after it."""
+    from ridelake.sources import fs
+
+    snapshot, upto = _newest_snapshot(spark, out)
+    newer = [p for p in fs.glob(spark, f"{out}/batch=*") if int(p.rstrip("/").rsplit("=", 1)[1]) > upto]
+    parts = []
+    if snapshot is not None:
+        parts.append(spark.read.schema(_with_batch(schema)).parquet(snapshot))
+    if newer:
+        parts.append(spark.read.schema(_with_batch(schema)).option("basePath", out).parquet(*newer))
+    if not parts:
+        return spark.createDataFrame([], _with_batch(schema))
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    return rows
+
+
+def _latest(rows: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     best = F.max(F.struct("batch", *values)).alias("w")
-    return updates.groupBy(*keys).agg(best).select(*keys, *[F.col(f"w.{v}").alias(v) for v in values])
+    return rows.groupBy(*keys).agg(best).select(*keys, F.col("w.batch").alias("batch"), *[F.col(f"w.{v}").alias(v) for v in values])
+
+
+def latest_updates(spark: SparkSession, out: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Per key, the row emitted by the latest batch of an update-mode job.
+
+    Reads the newest snapshot (see ``snapshot_updates``) and only the batch
+    folders written after it, so the cost of reading stays bounded however long
+    the job has run.
+    """
+    return _latest(_log_rows(spark, out, schema), keys, schema).drop("batch")
+
+
+def snapshot_updates(spark: SparkSession, out: str, keys: list[str], schema: T.StructType) -> str | None:
+    """Fold an update log into ``<out>/_snapshots/upto=<last batch>`` and return that folder.
+
+    The snapshot holds each key's latest row with the batch it came from;
+    readers switch to it once its commit marker exists.  Batch folders are left
+    in place; a retention job may remove those at or below the snapshot's batch.
+    """
+    rows = _log_rows(spark, out, schema)
+    last = rows.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    folder = f"{out}/_snapshots/upto={last}"
+    _latest(rows, keys, schema).write.mode("overwrite").parquet(folder)
+    return folder
 
 
 # --- lake ingestion -----------------------------------------------------------
@@ -145,12 +205,31 @@ def start_upsert_current_trips(
 
 
 def current_trips(spark: SparkSession, state_root: str) -> DataFrame:
-    """One row per trip whose latest message (by ``received_at``, then ``feed_id``) is an upsert."""
-    changes = spark.read.parquet(f"{state_root}/changes").drop("batch")
+    """One row per trip whose latest message (by ``received_at``, then ``feed_id``) is an upsert.
+
+    Reads the newest snapshot of the change log and only the batches after it.
+    """
+    changes = _log_rows(spark, f"{state_root}/changes", FEED_SCHEMA).drop("batch")
     winners = latest_per_trip(changes)
     return winners.where(F.col("op") == "upsert").select(*SOURCE_COLUMNS)
 
 
+def snapshot_current_trips(spark: SparkSession, state_root: str) -> str | None:
+    """Fold the change log into one snapshot of each trip's winning message; returns its folder.
+
+    Choosing the latest message per trip can be applied again to its own output,
+    so readers combining the snapshot with later batches get the same answer.
+    """
+    changes = _log_rows(spark, f"{state_root}/changes", FEED_SCHEMA)
+    last = changes.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    folder = f"{state_root}/changes/_snapshots/upto={last}"
+    winners = latest_per_trip(changes.drop("batch")).withColumn("batch", F.lit(last).cast("bigint"))
+    winners.write.mode("overwrite").parquet(folder)
+    return folder
+
+
 # --- aggregates ---------------------------------------------------------------------
 
 

@@ -95,3 +95,30 @@ def test_sessions_split_at_exactly_thirty_minutes(spark):
     got = canonical(tuple(r) for r in sessionize(events, "bikeid", "start_time", 30).collect())
     want = canonical([("b", times[0], times[1], 2), ("b", times[2], times[2], 1), ("b", times[3], times[3], 1)])
     assert got == want
+
+
+def test_snapshot_bounds_reads_and_keeps_results(spark, sf001, feed_parts, workdir, tmp_path):
+    out, cp = f"{workdir}/out", f"{workdir}/cp"
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for i, part in enumerate(feed_parts):
+        pq.write_table(part, folder / f"feed-{i:03d}.parquet")
+        streams.run(streams.start_daily_trip_count(spark, str(folder), out, cp))
+        if i == 1:
+            assert streams.snapshot_updates(spark, out, ["date"], streams.DAILY_TRIPS_SCHEMA) is not None
+    got = streams.latest_updates(spark, out, ["date"], streams.DAILY_TRIPS_SCHEMA)
+    assert_same_rows(got, duck_tables(sf001), streams.STREAM_DAILY_TRIP_COUNT_SQL)
+    snapshot, upto = streams._newest_snapshot(spark, out)
+    assert snapshot is not None and upto >= 1
+
+
+def test_current_trips_snapshot_keeps_results(spark, sf001, feed_parts, workdir, tmp_path):
+    out, cp = f"{workdir}/out", f"{workdir}/cp"
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for i, part in enumerate(feed_parts):
+        pq.write_table(part, folder / f"feed-{i:03d}.parquet")
+        streams.run(streams.start_upsert_current_trips(spark, str(folder), out, cp))
+        if i in (1, 2):
+            assert streams.snapshot_current_trips(spark, out) is not None
+    assert_same_rows(streams.current_trips(spark, out), duck_tables(sf001), streams.STREAM_UPSERT_CURRENT_TRIPS_SQL)
