@@ -60,16 +60,37 @@ def with_partition_columns(df: DataFrame) -> DataFrame:
     return src.select(*SOURCE_COLUMNS, trip_date().alias("date"), hour_text().alias("hour"))
 
 
-def cap_per_day(df: DataFrame, n: int | None) -> DataFrame:
+# Caps up to this many rows rely on Spark's WindowGroupLimit
+# (spark.sql.optimizer.windowGroupLimitThreshold); larger caps are applied in two salted phases.
+WINDOW_LIMIT_THRESHOLD = 1000
+# Buckets one day is spread over in the first phase of a large cap.
+CAP_SALT_BUCKETS = 64
+
+
+def cap_per_day(
+    df: DataFrame, n: int | None, salted_above: int = WINDOW_LIMIT_THRESHOLD, salt_buckets: int = CAP_SALT_BUCKETS
+) -> DataFrame:
     """Keep each day's ``n`` earliest rows (all rows when ``n`` is None).
 
     ``df`` must carry ``date``.  Days with ``n`` rows or fewer keep every row,
-    repeats included.
+    repeats included.  Caps above ``salted_above`` run in two phases: each day is
+    spread over ``salt_buckets`` buckets that keep their own ``n`` earliest rows,
+    then the day keeps the ``n`` earliest of those, so no task ever sorts more than
+    ``n * salt_buckets`` rows of one day, however large the day is.
     """
     if n is None:
         return df
     if n <= 0:
         raise ValueError("the row cap must be a positive integer")
+    if n > salted_above:
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))
+        w1 = Window.partitionBy("date", "_salt").orderBy(*cap_order())
+        df = (
+            df.withColumn("_salt", salt)
+            .withColumn("_rn", F.row_number().over(w1))
+            .where(F.col("_rn") <= n)
+            .drop("_rn", "_salt")
+        )
     w = Window.partitionBy("date").orderBy(*cap_order())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 

@@ -226,3 +226,17 @@ def test_day_reads_touch_only_those_days_files(spark, nine, workdir):
     assert files and all("/date=2024-02-01/" in f for f in files)
     pruned = read_lake(spark, workdir).where(F.col("date") == F.lit("2024-02-29").cast("date"))
     assert "PartitionFilters: [isnotnull(date" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_salted_cap_equals_direct_cap(spark, sf001):
+    from ridelake.operators.slicing import cap_per_day, with_partition_columns
+    from ridelake.sources.tables import read_trips
+
+    rows = with_partition_columns(read_trips(spark, sf001))
+    direct = cap_per_day(rows, 4, salted_above=10)
+    salted = cap_per_day(rows, 4, salted_above=0, salt_buckets=3)
+    # Rows tied on (start_time, trip_id) at the cut may be either, so compare the ordering keys.
+    keys = ["date", "start_time", "trip_id"]
+    assert canonical(tuple(r) for r in direct.select(*keys).collect()) == canonical(
+        tuple(r) for r in salted.select(*keys).collect()
+    )
