@@ -159,14 +159,17 @@ def load_conformed_batches(spark: SparkSession, batches: list[DataFrame], root:
     return read_lake_or_empty(spark, root)
 
 
-def register_lake_table(spark: SparkSession, name: str, root: str) -> DataFrame:
+def register_lake_table(
+    spark: SparkSession, name: str, root: str, modified_after: dt.datetime | None = None
+) -> DataFrame:
     """Validate the lake, create or update external table ``name`` over it, and return its summary.
 
     Blocking findings (unreadable files, type conflicts) raise before the catalog
-    is touched.  The summary counts rows through the table and bytes of its
-    Parquet files.
+    is touched; ``modified_after`` limits validation to files written since a
+    previous registration.  The summary counts rows through the table and bytes
+    of its Parquet files.
     """
-    raise_on_blocking(validate_lake(spark, root))
+    raise_on_blocking(validate_lake(spark, root, modified_after))
     action = catalog.create_or_update_table(spark, name, root)
     return catalog.summary(spark.table(name), name, action, catalog.parquet_bytes(spark, root))
 

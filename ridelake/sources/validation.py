@@ -22,6 +22,7 @@ Spark scan of the readable files that reads only ``start_time``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -97,19 +98,25 @@ def _check_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "kind", "detail"])
 
 
-def list_visible_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every visible file under ``root`` (``path``, ``length``); hidden names are skipped by Spark's listing."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length")
-    )
+def _since_text(modified_after: dt.datetime) -> str:
+    return modified_after.strftime("%Y-%m-%dT%H:%M:%S")
+
 
+def list_visible_files(spark: SparkSession, root: str, modified_after: dt.datetime | None = None) -> DataFrame:
+    """Every visible file under ``root`` (``path``, ``length``); hidden names are skipped by Spark's listing.
+
+    With ``modified_after`` only files written later are listed (Spark's
+    ``modifiedAfter`` source option, in the session time zone).
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if modified_after is not None:
+        reader = reader.option("modifiedAfter", _since_text(modified_after))
+    return reader.load(root).select("path", "length")
 
-def check_files(spark: SparkSession, root: str) -> DataFrame:
+
+def check_files(spark: SparkSession, root: str, modified_after: dt.datetime | None = None) -> DataFrame:
     """File-level findings with absolute paths, plus kind ``ok`` for clean Parquet files."""
-    files = list_visible_files(spark, root)
+    files = list_visible_files(spark, root, modified_after)
     stray = files.where(~F.col("path").endswith(".parquet")).select(
         "path", F.lit("stray_file").alias("kind"), F.lit(0).cast("bigint").alias("detail")
     )
@@ -119,7 +126,9 @@ def check_files(spark: SparkSession, root: str) -> DataFrame:
     return stray.unionByName(footers)
 
 
-def misplaced_by_file(spark: SparkSession, root: str, skip: list[str]) -> DataFrame:
+def misplaced_by_file(
+    spark: SparkSession, root: str, skip: list[str], modified_after: dt.datetime | None = None
+) -> DataFrame:
     """Per data file, rows whose start date or hour differs from its directory (NULL start counts).
 
     The lake's ``date=*/hour=*/*.parquet`` files are scanned for ``start_time``
@@ -128,7 +137,14 @@ def misplaced_by_file(spark: SparkSession, root: str, skip: list[str]) -> DataFr
     """
     from ridelake.sources.lake import read_lake
 
-    rows = read_lake(spark, root).select("start_time", F.col("_metadata.file_path").alias("file_path"))
+    rows = read_lake(spark, root).select(
+        "start_time",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+    )
+    if modified_after is not None:
+        # A predicate on file metadata prunes older files before any is opened.
+        rows = rows.where(F.col("_modified") > F.lit(modified_after).cast("timestamp"))
     if skip:
         rows = rows.where(~F.col("file_path").isin(skip))
     dir_date = F.regexp_extract("file_path", r"/date=([^/]*)/", 1)
@@ -146,19 +162,23 @@ def misplaced_by_file(spark: SparkSession, root: str, skip: list[str]) -> DataFr
     )
 
 
-def validate_lake(spark: SparkSession, root: str) -> DataFrame:
-    """All findings under ``root``, paths relative to it; a clean lake gives no rows."""
+def validate_lake(spark: SparkSession, root: str, modified_after: dt.datetime | None = None) -> DataFrame:
+    """All findings under ``root``, paths relative to it; a clean lake gives no rows.
+
+    With ``modified_after`` only files written after that time are checked, which
+    keeps re-validation after an incremental load proportional to the new files.
+    """
     if not fs.exists(spark, root):
         return spark.createDataFrame([], FINDING_SCHEMA)
     base = fs.qualify(spark, root) + "/"
     # Footers are read once.  The findings are checkpointed rather than cached: a
     # cached plan would be reused by the next validation of the same root and
     # serve a stale file listing.
-    checked = check_files(spark, root).checkpoint(eager=True)
+    checked = check_files(spark, root, modified_after).checkpoint(eager=True)
     blocked = [r["path"] for r in checked.where(F.col("kind").isin(*BLOCKING_KINDS)).select("path").distinct().collect()]
     findings = checked.where(F.col("kind") != "ok")
     if fs.glob(spark, f"{root}/date=*/hour=*/*.parquet"):
-        findings = findings.unionByName(misplaced_by_file(spark, root, blocked))
+        findings = findings.unionByName(misplaced_by_file(spark, root, blocked, modified_after))
     relative = F.when(F.col("path").startswith(base), F.expr(f"substring(path, {len(base) + 1})")).otherwise(
         F.col("path")
     )

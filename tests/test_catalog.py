@@ -148,3 +148,19 @@ def test_update_adds_missing_declared_columns_in_place(spark, nine, workdir):
     assert catalog.create_or_update_table(spark, name, workdir) == "update"
     assert spark.table(name).columns == [f.name for f in catalog.TRIP_SCHEMA.fields]
     assert spark.table(name).where("duration_minutes = 60").count() == 1
+
+
+def test_validation_since_a_time_checks_only_newer_files(spark, nine, workdir):
+    import datetime as dt
+    import time
+
+    loads.ingest_day(spark, nine, "2024-01-31", workdir)
+    # A made-up broken file written before the cut-off, then a newer stray note.
+    _write_text(spark, f"{workdir}/date=2024-01-31/hour=00/part-99999-old.c000.snappy.parquet", "not parquet")
+    time.sleep(2)
+    cut = dt.datetime.now()
+    time.sleep(2)
+    _write_text(spark, f"{workdir}/date=2024-01-31/hour=07/notes.txt", "made-up note")
+    recent = {(r["kind"]) for r in validation.validate_lake(spark, workdir, modified_after=cut).collect()}
+    assert recent == {"stray_file"}
+    assert "unreadable" in {r["kind"] for r in validation.validate_lake(spark, workdir).collect()}
