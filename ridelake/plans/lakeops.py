@@ -160,17 +160,18 @@ def load_conformed_batches(spark: SparkSession, batches: list[DataFrame], root:
 
 
 def register_lake_table(
-    spark: SparkSession, name: str, root: str, modified_after: dt.datetime | None = None
+    spark: SparkSession, name: str, root: str, modified_after: dt.datetime | None = None, days=None
 ) -> DataFrame:
     """Validate the lake, create or update external table ``name`` over it, and return its summary.
 
     Blocking findings (unreadable files, type conflicts) raise before the catalog
     is touched; ``modified_after`` limits validation to files written since a
-    previous registration.  The summary counts rows through the table and bytes
-    of its Parquet files.
+    previous registration, and ``days`` limits the partition sync of an existing
+    table to the days a load wrote.  The summary counts rows through the table and
+    bytes of its Parquet files.
     """
     raise_on_blocking(validate_lake(spark, root, modified_after))
-    action = catalog.create_or_update_table(spark, name, root)
+    action = catalog.create_or_update_table(spark, name, root, days)
     return catalog.summary(spark.table(name), name, action, catalog.parquet_bytes(spark, root))
 
 

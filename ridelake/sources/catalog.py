@@ -105,11 +105,42 @@ def sync_partitions(spark: SparkSession, name: str) -> None:
         spark.catalog.refreshByPath(location)
 
 
-def create_or_update_table(spark: SparkSession, name: str, root: str) -> str:
+def sync_days(spark: SparkSession, name: str, root: str, days) -> None:
+    """Bring the table's partitions for ``days`` in line with the lake's hour directories.
+
+    Only those days are listed and compared, so an incremental load costs
+    catalog work in proportion to the days it wrote, not to the table's size.
+    """
+    from ridelake.sources.lake import existing_hours
+
+    days = sorted(set(days))
+    on_disk = existing_hours(spark, root, days)
+    table = quote_name(name)
+    to_add, to_drop = [], []
+    for day in days:
+        listed = spark.sql(f"SHOW PARTITIONS {table} PARTITION (`date` = DATE '{day}')").collect()
+        in_catalog = {row[0].rsplit("hour=", 1)[1] for row in listed}
+        to_add += [(day, h) for h in sorted(on_disk.get(day, set()) - in_catalog)]
+        to_drop += [(day, h) for h in sorted(in_catalog - on_disk.get(day, set()))]
+
+    def spec(day, hour):
+        return f"PARTITION (`date` = DATE '{day}', `hour` = {_sql_text(hour)})"
+
+    for i in range(0, len(to_add), 500):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(spec(d, h) for d, h in to_add[i : i + 500]))
+    for i in range(0, len(to_drop), 500):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(spec(d, h) for d, h in to_drop[i : i + 500]))
+    spark.sql(f"REFRESH TABLE {table}")
+    location = table_location(spark, name)
+    if location:
+        spark.catalog.refreshByPath(location)
+
+
+def create_or_update_table(spark: SparkSession, name: str, root: str, days=None) -> str:
     """Point external table ``name`` at the lake ``root``; returns ``create`` or ``update``.
 
     An existing external table with the declared schema and location only has its
-    partitions synchronised; one that lacks trailing declared columns gains them with
+    partitions synchronised (only those of ``days`` when given); one that lacks trailing declared columns gains them with
     ``ADD COLUMNS``.  One with another schema or location is dropped and re-created;
     dropping an external table removes no files.
     """
@@ -126,7 +157,11 @@ def create_or_update_table(spark: SparkSession, name: str, root: str) -> str:
             raise CatalogError(f"{name} is not external; refusing to drop it")
         spark.sql(f"DROP TABLE {quote_name(name)}")
         _create(spark, name, location)
-    sync_partitions(spark, name)
+        days = None
+    if days is not None and action == "update" and not missing:
+        sync_days(spark, name, root, days)
+    else:
+        sync_partitions(spark, name)
     return action
 
 

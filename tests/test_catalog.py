@@ -164,3 +164,18 @@ def test_validation_since_a_time_checks_only_newer_files(spark, nine, workdir):
     recent = {(r["kind"]) for r in validation.validate_lake(spark, workdir, modified_after=cut).collect()}
     assert recent == {"stray_file"}
     assert "unreadable" in {r["kind"] for r in validation.validate_lake(spark, workdir).collect()}
+
+
+def test_day_scoped_sync_adds_new_and_drops_stale_hours(spark, nine, workdir):
+    import datetime as dt
+
+    name = _name()
+    loads.ingest_day(spark, nine, "2024-01-31", workdir)
+    lakeops.register_lake_table(spark, name, workdir).collect()
+    loads.ingest_day(spark, nine, "2024-02-01", workdir)
+    loads.ingest_day(spark, nine.where(F.col("trip_id").isNull() | (F.col("trip_id") != "t4")), "2024-01-31", workdir)
+    days = [dt.date(2024, 1, 31), dt.date(2024, 2, 1)]
+    summary = lakeops.register_lake_table(spark, name, workdir, days=days).first()
+    assert (summary["action"], summary["num_rows"]) == ("update", 7)
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {catalog.quote_name(name)}").collect()}
+    assert "date=2024-01-31/hour=23" not in parts and "date=2024-02-01/hour=09" in parts
