@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.llm.storage import other_fields
 from ridelake.sources.tables import read_table
 
 TAG = re.compile(
@@ -156,7 +157,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     an empty text.  Other columns are returned unchanged, one row per row.
     """
     pages = pages.drop("text", "n_chars")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name != "html"]
+    fields = other_fields(pages, "html")
     return pages.mapInArrow(_extract, ", ".join([*fields, "text string", "n_chars long"]))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.llm.statistics import describe, line_features
 from ridelake.llm.words import text_blocks, text_buffer
+from ridelake.llm.storage import other_fields
 from ridelake.sources.tables import read_table
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -143,7 +144,8 @@ def apply_line_rules(docs: DataFrame) -> DataFrame:
     one row per row.
     """
     weights, moves = trained_field()
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
+    docs = docs.drop(*BASE_COUNTS, "content_share", "base_failed", "kept")
+    fields = other_fields(docs, "text")
     fields += [f"{c} long" for c in BASE_COUNTS] + ["content_share double", "base_failed boolean", "kept boolean"]
     return docs.mapInArrow(lambda batches: _rule_batches(weights, moves, batches), ", ".join(fields))
 

@@ -74,14 +74,14 @@ KINDS = (
     ),
     Kind(
         "card", r"[0-9](?:[\x20-]?[0-9]){13,}+", _has_digit,
-        lambda value: F.length(_digits(value)).between(14, 19) & F.luhn_check(_digits(value)),
+        lambda value: F.length(_digits(value)).between(14, 19) & F.call_function("luhn_check", _digits(value)),
     ),
     Kind(
         "phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: text.contains("+"),
         lambda value: F.length(_digits(value)).between(10, 15),
     ),
     Kind(
-        "person", rf"(?<![\p{{L}}])(?:{'|'.join(GIVEN_NAMES)}|Mr|Mrs|Ms|Dr|Herr|Frau|Mme)\.?\x20\p{{Lu}}\p{{Ll}}++(?:\x20\p{{Lu}}\p{{Ll}}++)?",
+        "person", rf"(?=[A-Z])(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)}|Mr|Mrs|Ms|Dr|Herr|Frau|Mme)\.?\x20\p{{Lu}}\p{{Ll}}++(?:\x20\p{{Lu}}\p{{Ll}}++)?",
         lambda text: F.lit(True), lambda value: value.rlike(r"^\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}{2,}"), False,
         lambda value: F.when(value.rlike(rf"^(?:{'|'.join(GIVEN_NAMES)}) "), 1).otherwise(-1), NAME_CUES,
     ),
@@ -132,7 +132,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
             votes(s["value"], s["start"]).alias("votes"),
         ),
     )
-    return F.when(kind.possible(text), spans.cast(f"array<{_SPAN}>")).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(kind.possible(text) & text.rlike(kind.pattern), spans.cast(f"array<{_SPAN}>")).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def estimate_truth(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -174,13 +174,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Replace ``text`` of ``docs`` by ``personal``: spans ``(start, rank, end, kind, votes)`` by start, then kind.
 
     Positions count characters from 0, the end is exclusive.  Spans of ``BASE_KINDS`` are
-    always reported; others only if the trained classifier accepts their votes.  A null
+    always reported; others only if they overlap none of these and the trained classifier
+    accepts their votes.  A null
     or empty text has no spans; other columns are returned unchanged, one row per row.
     """
     text = F.coalesce("text", F.lit(""))
     others = [c for c in docs.columns if c not in ("text", "personal")]
-    found = docs.select(*others, F.concat(*(_spans(text, rank, kind) for rank, kind in enumerate(KINDS))).alias("personal"))
-    found = stored(found, "personal-data")
+    spans = [_spans(text, rank, kind) for rank, kind in enumerate(KINDS)]
+    found = docs.select(
+        *others, F.concat(*spans[: len(BASE_KINDS)]).alias("personal"), F.concat(*spans[len(BASE_KINDS) :]).alias("uncertain")
+    )
+    apart = lambda u: ~F.exists("personal", lambda s: (s["start"] < u["end"]) & (u["start"] < s["end"]))
+    found = stored(found.select(*others, F.concat("personal", F.filter("uncertain", apart)).alias("personal")), "personal-data")
     uncertain = found.select(F.explode("personal").alias("s")).where("s.votes != ''").groupBy("s.kind", "s.votes").count()
     accepted = accepted_patterns(sorted(map(tuple, uncertain.collect())))
     stays = lambda s: (s["votes"] == "") | F.concat(s["kind"], F.lit(":"), s["votes"]).isin(accepted)
@@ -211,19 +216,23 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are masked once, under the kind of the first.  A null text stays null.
     """
-    marked = find_personal_data(docs.withColumn("original", F.col("text")))
+    original = "_".join(["original", *docs.columns])  # a name that no column has
+    marked = find_personal_data(docs.drop("personal").withColumn(original, F.col("text")))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("original"), state["at"] + 1, span["start"] - state["at"])
+        gap = F.substring(F.col(original), state["at"] + 1, span["start"] - state["at"])
         parts = F.concat(state["parts"], F.array(gap, F.concat(F.lit("<"), span["kind"], F.lit(">"))))
         return F.when(span["start"] >= state["at"], F.struct(span["end"].alias("at"), parts.alias("parts"))).otherwise(
             F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts"))
         )
 
-    tail = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("original"), state["at"] + 1, F.length("original")))
-    masked = F.when(F.size("personal") > 0, F.aggregate("personal", empty, step, tail)).otherwise(F.col("original"))
-    return marked.withColumn("text", masked).select(docs.columns)
+    tail = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col(original), state["at"] + 1, F.length(F.col(original))))
+    masked = F.when(F.size("personal") > 0, F.aggregate("personal", empty, step, tail)).otherwise(F.col(original))
+    masked = marked.withColumn("text", masked)
+    if "personal" in docs.columns:
+        raise ValueError("docs already has a column named personal")
+    return masked.select(docs.columns)
 
 
 def corpus_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.statistics import describe
-from ridelake.llm.storage import stored
+from ridelake.llm.storage import other_fields, stored
 from ridelake.llm.toxicity import training_fold
 from ridelake.llm.words import text_blocks
 from ridelake.sources.tables import read_table
@@ -119,7 +119,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     are returned unchanged, one row per row.  With labels of one class only, or none,
     every score is the share of 1 among them (a half without labels).
     """
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
+    docs = docs.drop("score", "predicted", "features")
+    fields = other_fields(docs, "text")
     measured = stored(docs.mapInArrow(_measure, ", ".join([*fields, "features array<double>"])), "document-features")
     labels = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
     known = (

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.storage import other_fields
 from ridelake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "token", "key")
@@ -132,7 +133,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     Positions count characters, the end is exclusive.  A null or empty text has no spans;
     other columns are returned unchanged, one row per row.
     """
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
+    docs = docs.drop("secrets")
+    fields = other_fields(docs, "text")
     return docs.mapInArrow(_scan, ", ".join([*fields, f"secrets {SPANS}"]))
 
 

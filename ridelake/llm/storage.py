@@ -1,4 +1,4 @@
-"""Intermediate tables that outlive lost executors."""
+"""Intermediate tables that outlive lost executors, and schemas of what tasks return."""
 
 from __future__ import annotations
 
@@ -16,3 +16,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def other_fields(df: DataFrame, replaced: str) -> list[str]:
+    """The columns of ``df`` but for ``replaced``, as fields of a schema text."""
+    return [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema if f.name != replaced]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.storage import stored
+from ridelake.llm.storage import other_fields, stored
 from ridelake.llm.words import Words, mix, split_words, text_blocks
 from ridelake.operators.joins import join_bounded
 from ridelake.sources.tables import read_table
@@ -161,13 +161,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     which scores low; null labels and repeated ones are left out.  Without labels of both
     classes every score is 0.
     """
+    docs = docs.drop("score", "predicted", "overall", "strongest")
     labels = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
         .where("toxic = most").select("doc_id", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
     )
     fitted = join_bounded(docs.select("doc_id", "text"), labels.where("NOT held").select("doc_id", "toxic"), "doc_id")
     model = docs.sparkSession.sparkContext.broadcast(word_weights(fitted.select("text", "toxic")))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
+    fields = other_fields(docs, "text")
     judged = stored(
         docs.mapInArrow(lambda batches: _judge(model, batches), ", ".join([*fields, "overall double", "strongest double"])),
         "toxicity-evidence",
