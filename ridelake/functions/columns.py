@@ -55,12 +55,12 @@ def station_number(text: Column | str = "end_station_id") -> Column:
     digit strings too long for a bigint, names no station.
     """
     t = _c(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def is_canonical_station_text(text: Column | str = "end_station_id") -> Column:
     """True when the text is a plain station number: digits, no leading zero, no spaces."""
-    return _c(text).rlike("^(0|[1-9][0-9]*)$")
+    return _c(text).rlike(r"^(0|[1-9][0-9]*)\z")
 
 
 def strip_white_space(text: Column | str) -> Column:

@@ -33,10 +33,14 @@ def run_settings(conf: Column | str = "conf", default_limit: int = DEFAULT_ROW_L
     """A struct ``(row_limit, bucket_name, valid, reason)`` resolved from the conf text."""
     c = F.col(conf) if isinstance(conf, str) else conf
     empty = c.isNull() | (F.trim(c) == "")
-    keys = F.json_object_keys(c)
+    # As the only element of an array, trailing text or a second brace no longer passes for an object.
+    strict = F.from_json(
+        F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"}
+    )
+    keys = F.when((F.size(strict) == 1) & strict[0].isNotNull(), F.json_object_keys(c))
     has_limit = F.array_contains(keys, "limit")
     raw_limit = F.get_json_object(c, "$.limit")
-    limit_value = F.when(raw_limit.rlike("^[0-9]+$"), raw_limit.try_cast("bigint"))
+    limit_value = F.when(raw_limit.rlike(r"^[0-9]+\z"), raw_limit.try_cast("bigint"))
     good_limit = limit_value.isNotNull() & (limit_value > 0)
     row_limit = (
         F.when(empty, F.lit(default_limit).cast("bigint"))

@@ -12,6 +12,8 @@ numbers per iteration return to the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 1000,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)``; returns ``(node, rank)``.
@@ -51,7 +52,7 @@ def pagerank(
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     held = None
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         joined = ranks.join(transitions, "node", "left")
         records = joined.select(
             F.explode(
@@ -96,7 +97,7 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 10) -> DataFrame:
     """Undirected connected components of ``(src, dst)`` edges; returns ``(node, component)``.
 
     Each node's label starts as its own id and repeatedly becomes the smallest
@@ -118,7 +119,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000, checkpoin
         .checkpoint()
     )
     held = None
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         joined = labels.join(und, "node", "left")
         records = joined.select(
             F.explode(

@@ -10,6 +10,7 @@ executors and grows with the number of files, not with a driver loop.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.columns import hour_text, trip_date
 from ridelake.operators.slicing import with_partition_columns
 from ridelake.plans import analyses
-from ridelake.plans.loads import lagged_incremental_load
+from ridelake.plans.loads import lagged_days, slice_days
 from ridelake.schema import PARTITION_COLUMNS, TRIP_COLUMNS
 from ridelake.sources import catalog
 from ridelake.sources.lake import read_lake, read_lake_or_empty, replace_days
@@ -54,12 +55,13 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """
     counts = (
         read_lake(spark, root)
-        .select(F.col("_metadata.file_path").alias("path"))
+        .select(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"))
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     return (
         parquet_files(spark, root)
+        .withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
         .join(counts, "path", "left")
         .select("path", "date", "hour", "length", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
     )
@@ -97,7 +99,7 @@ def compact(spark: SparkSession, root: str, max_files: int = 1) -> DataFrame:
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    files_before = parquet_files(spark, root).groupBy("date", "hour").agg(F.count(F.lit(1)).alias("files"))
+    files_before = parquet_files(spark, root).where("date IS NOT NULL AND hour IS NOT NULL").groupBy("date", "hour").agg(F.count(F.lit(1)).alias("files"))
     partitions = files_before.select("date", "hour").checkpoint(eager=True)
     crowded = files_before.where(F.col("files") > max_files).select("date", "hour")
     rows = read_lake(spark, root).join(crowded, PARTITION_COLUMNS, "left_semi").checkpoint(eager=True)
@@ -149,29 +151,30 @@ def reconcile_with_source(spark: SparkSession, trips: DataFrame, root: str) -> D
 
 
 def load_conformed_batches(spark: SparkSession, batches: list[DataFrame], root: str) -> DataFrame:
-    """Conform each source batch to the declared schema and load its days into the lake.
+    """Conform the source batches to the declared schema and load their days into the lake.
 
-    A batch whose value does not convert to its declared type fails, naming the
-    column, before anything of it is written.  Returns the lake.
+    Batches may share days: all of them arrive before a day is replaced.  A value that
+    does not convert to its declared type fails the load, naming the column, before
+    anything is written.  Returns the lake.
     """
-    for batch in batches:
-        replace_days(spark, with_partition_columns(batch), root)
+    conformed = [with_partition_columns(batch).select(*TRIP_COLUMNS) for batch in batches]
+    if conformed:
+        replace_days(spark, reduce(DataFrame.unionByName, conformed), root)
     return read_lake_or_empty(spark, root)
 
 
 def register_lake_table(
-    spark: SparkSession, name: str, root: str, modified_after: dt.datetime | None = None, days=None
+    spark: SparkSession, name: str, root: str, modified_after: dt.datetime | None = None
 ) -> DataFrame:
     """Validate the lake, create or update external table ``name`` over it, and return its summary.
 
     Blocking findings (unreadable files, type conflicts) raise before the catalog
     is touched; ``modified_after`` limits validation to files written since a
-    previous registration, and ``days`` limits the partition sync of an existing
-    table to the days a load wrote.  The summary counts rows through the table and
+    previous registration.  The summary counts rows through the table and
     bytes of its Parquet files.
     """
     raise_on_blocking(validate_lake(spark, root, modified_after))
-    action = catalog.create_or_update_table(spark, name, root, days)
+    action = catalog.create_or_update_table(spark, name, root)
     return catalog.summary(spark.table(name), name, action, catalog.parquet_bytes(spark, root))
 
 
@@ -192,10 +195,10 @@ def ingest_register_analyze(
     cap: int | None = None,
 ) -> DataFrame:
     """Load lagged days, register the lake as ``name``, then count distinct trips per day from the table."""
-    loaded = lagged_incremental_load(spark, trips, first_run, last_run, root, lag_days, cap)
-    days = loaded.select("date").distinct()
+    first, last = lagged_days(first_run, last_run, lag_days)
+    days = replace_days(spark, slice_days(trips, first, last, cap), root)
     register_lake_table(spark, name, root).collect()
-    table = spark.table(name)
-    return analyses.daily_trip_count(table.join(days, "date", "left_semi"))
+    loaded = F.col("date").isin([F.lit(str(d)).cast("date") for d in days])
+    return analyses.daily_trip_count(spark.table(name).where(loaded))
 
 

@@ -170,29 +170,29 @@ def resumable_range_load(
     lag_days: int = DEFAULT_LAG_DAYS,
     cap: int | None = None,
     days_per_step: int = 31,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Load a range of lagged days in steps, recording each step's days once committed.
 
     A restart skips days recorded complete and redoes every other day of the
     range, replacing whatever partial files an interrupted step left.  Days with
-    no source rows are recorded complete too, and are cleared if an interrupted
-    step left files in them.  Returns the lake rows of the whole range.
+    no source rows keep their earlier content, as in any other load.  ``load_id``
+    names the load whose progress is continued; pass a new one to load a range again
+    after its source was corrected.  Returns the lake rows of the whole range.
     """
     first, last = lagged_days(first_run, last_run, lag_days)
-    load_id = load_id_for(first, last, cap)
+    load_id = load_id or load_id_for(first, last, cap)
     done = completed_days(spark, root, load_id)
     in_range = slice_days(trips, first, last, cap)
     todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     todo = [d for d in todo if d not in done]
     with_rows = {r["date"] for r in in_range.select("date").distinct().collect()} & set(todo)
     empty = [d for d in todo if d not in with_rows]
-    # Days without source rows only need clearing if an interrupted step left files there.
-    replace_days(spark, in_range.where(F.lit(False)), root, clear_days=empty)
     record_completed(spark, root, load_id, empty)
     pending = sorted(with_rows)
     for i in range(0, len(pending), days_per_step):
         step = pending[i : i + days_per_step]
-        rows = in_range.where(F.col("date").isin([F.lit(str(d)).cast("date") for d in step]))
+        rows = slice_days(trips, step[0], step[-1], cap).where(F.col("date").isin([F.lit(str(d)).cast("date") for d in step]))
         replace_days(spark, rows, root)
         record_completed(spark, root, load_id, step)
     lake = read_lake_or_empty(spark, root)

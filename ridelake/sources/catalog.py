@@ -2,10 +2,9 @@
 
 The table is external: it owns no files, only the declared schema, the
 ``date``/``hour`` partitioning and the lake's location, so dropping it never
-deletes data.  Registration creates it when missing and otherwise updates it;
-either way the partitions are then synchronised with the directories (new days
-appear, replaced or removed ones are refreshed) and cached file listings are
-dropped.  A table of the same name that owns its data (a managed table) is never
+deletes data.  Reads find the partitions in the lake's directories and skip files
+that are not Parquet.  Registration creates the table when missing and otherwise
+updates it; either way cached file listings are dropped, so new and replaced days appear.  A table of the same name that owns its data (a managed table) is never
 touched.
 """
 
@@ -68,100 +67,46 @@ def _schema_matches(spark: SparkSession, name: str) -> bool:
     return current == [(f.name, f.dataType) for f in TRIP_SCHEMA.fields]
 
 
-def _missing_trailing_columns(spark: SparkSession, name: str) -> list[T.StructField] | None:
-    """Declared data columns the table lacks, when it holds a leading run of them plus the partitions.
-
-    ``None`` when the table's columns are not such a prefix (another order or type),
-    which ``ADD COLUMNS`` cannot repair.
-    """
-    current = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
-    declared_data = [f for f in TRIP_SCHEMA.fields if f.name not in ("date", "hour")]
-    partitions = [(f.name, f.dataType) for f in TRIP_SCHEMA.fields if f.name in ("date", "hour")]
-    if current[-2:] != partitions:
-        return None
-    data = current[:-2]
-    if data != [(f.name, f.dataType) for f in declared_data[: len(data)]]:
-        return None
-    return declared_data[len(data) :]
-
-
 def _create(spark: SparkSession, name: str, root: str) -> None:
-    spark.sql(
-        f"CREATE TABLE {quote_name(name)} ({declared_columns_ddl()}) USING parquet "
-        f"PARTITIONED BY (`date`, `hour`) LOCATION {_sql_text(root)}"
-    )
+    """Create the table so that it reads the lake's ``*.parquet`` files and nothing else beside them.
 
-
-def sync_partitions(spark: SparkSession, name: str) -> None:
-    """Add partitions for new directories, drop those whose directories are gone, refresh listings.
-
-    Replaced days keep their partition but not their files, so cached file
-    listings under the table's location are dropped as well.
+    Spark applies a file name filter only where it finds the partitions in the
+    directories itself, so the catalog is told not to keep a list of them.
     """
-    spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
-    spark.sql(f"REFRESH TABLE {quote_name(name)}")
-    location = table_location(spark, name)
-    if location:
-        spark.catalog.refreshByPath(location)
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        spark.sql(
+            f"CREATE TABLE {quote_name(name)} ({declared_columns_ddl()}) USING parquet "
+            f"OPTIONS (pathGlobFilter '*.parquet') PARTITIONED BY (`date`, `hour`) LOCATION {_sql_text(root)}"
+        )
+    finally:
+        spark.conf.set(setting, before)
 
 
-def sync_days(spark: SparkSession, name: str, root: str, days) -> None:
-    """Bring the table's partitions for ``days`` in line with the lake's hour directories.
+def _finds_partitions(spark: SparkSession, name: str) -> bool:
+    """Whether reads of the table list its directories rather than partitions kept in the catalog."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}")
+    return described.where("col_name = 'Partition Provider'").isEmpty()
 
-    Only those days are listed and compared, so an incremental load costs
-    catalog work in proportion to the days it wrote, not to the table's size.
-    """
-    from ridelake.sources.lake import existing_hours
-
-    days = sorted(set(days))
-    on_disk = existing_hours(spark, root, days)
-    table = quote_name(name)
-    to_add, to_drop = [], []
-    for day in days:
-        listed = spark.sql(f"SHOW PARTITIONS {table} PARTITION (`date` = DATE '{day}')").collect()
-        in_catalog = {row[0].rsplit("hour=", 1)[1] for row in listed}
-        to_add += [(day, h) for h in sorted(on_disk.get(day, set()) - in_catalog)]
-        to_drop += [(day, h) for h in sorted(in_catalog - on_disk.get(day, set()))]
-
-    def spec(day, hour):
-        return f"PARTITION (`date` = DATE '{day}', `hour` = {_sql_text(hour)})"
-
-    for i in range(0, len(to_add), 500):
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(spec(d, h) for d, h in to_add[i : i + 500]))
-    for i in range(0, len(to_drop), 500):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(spec(d, h) for d, h in to_drop[i : i + 500]))
-    spark.sql(f"REFRESH TABLE {table}")
-    location = table_location(spark, name)
-    if location:
-        spark.catalog.refreshByPath(location)
 
-
-def create_or_update_table(spark: SparkSession, name: str, root: str, days=None) -> str:
+def create_or_update_table(spark: SparkSession, name: str, root: str) -> str:
     """Point external table ``name`` at the lake ``root``; returns ``create`` or ``update``.
 
-    An existing external table with the declared schema and location only has its
-    partitions synchronised (only those of ``days`` when given); one that lacks trailing declared columns gains them with
-    ``ADD COLUMNS``.  One with another schema or location is dropped and re-created;
-    dropping an external table removes no files.
+    An existing external table with the declared schema and location only drops its
+    cached file listings.  One that differs is dropped and created again; dropping an
+    external table removes no files.
     """
     action = planned_action(spark, name)
     location = fs.qualify(spark, root)
-    missing = None if action == "create" else _missing_trailing_columns(spark, name)
     if action == "create":
         _create(spark, name, location)
-    elif table_location(spark, name) == location and missing:
-        added = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in missing)
-        spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({added})")
-    elif table_location(spark, name) != location or not _schema_matches(spark, name):
-        if table_kind(spark, name) != "EXTERNAL":
-            raise CatalogError(f"{name} is not external; refusing to drop it")
+    elif table_location(spark, name) != location or not _schema_matches(spark, name) or not _finds_partitions(spark, name):
         spark.sql(f"DROP TABLE {quote_name(name)}")
         _create(spark, name, location)
-        days = None
-    if days is not None and action == "update" and not missing:
-        sync_days(spark, name, root, days)
-    else:
-        sync_partitions(spark, name)
+    spark.sql(f"REFRESH TABLE {quote_name(name)}")
+    spark.catalog.refreshByPath(location)
     return action
 
 

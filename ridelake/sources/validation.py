@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from urllib.parse import unquote
+from zoneinfo import ZoneInfo
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,9 @@ from ridelake.functions.columns import hour_text
 from ridelake.schema import SOURCE_SCHEMA
 from ridelake.sources import fs
 
+# Spark's names of file systems that pyarrow knows under another one.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 BLOCKING_KINDS = ("unreadable", "type_conflict")
 
 FINDING_SCHEMA = T.StructType(
@@ -63,31 +68,36 @@ def _arrow_matches(arrow_type, declared: T.DataType) -> bool:
     return False
 
 
-def _open_schema(path: str):
-    import pyarrow.parquet as pq
+def _open_file(path: str):
+    """Open a data file; a file system that cannot be reached fails the job rather than the file."""
+    import pyarrow as pa
     from pyarrow import fs as pafs
 
     if path.startswith("file:"):
         local = path[len("file:") :]
         while local.startswith("//"):
             local = local[1:]
-        return pq.read_schema(local)
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    with filesystem.open_input_file(inner) as f:
-        return pq.read_schema(f)
+        return pa.OSFile(unquote(local))
+    scheme, rest = path.split(":", 1)
+    filesystem, inner = pafs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    return filesystem.open_input_file(inner)
 
 
 def _check_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each Parquet file path, its footer findings, or kind ``ok``."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
     declared = {f.name: f.dataType for f in SOURCE_SCHEMA.fields}
     for batch in batches:
         out = []
         for path in batch["path"]:
-            try:
-                schema = _open_schema(path)
-            except Exception:  # any failure to read a footer makes the file unreadable
-                out.append((path, "unreadable", 0))
-                continue
+            with _open_file(path) as file:
+                try:
+                    schema = pq.read_schema(file)
+                except (pa.ArrowException, EOFError):
+                    out.append((path, "unreadable", 0))
+                    continue
             stored = {name: schema.field(name).type for name in schema.names}
             kinds = []
             if any(n in stored and not _arrow_matches(stored[n], t) for n, t in declared.items()):
@@ -98,8 +108,11 @@ def _check_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "kind", "detail"])
 
 
-def _since_text(modified_after: dt.datetime) -> str:
-    return modified_after.strftime("%Y-%m-%dT%H:%M:%S")
+def _since_text(spark: SparkSession, modified_after: dt.datetime) -> str:
+    """The time as Spark's file source reads it, in the session's time zone."""
+    if modified_after.tzinfo is None:
+        raise ValueError("modified_after needs a time zone")
+    return modified_after.astimezone(ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))).strftime("%Y-%m-%dT%H:%M:%S")
 
 
 def list_visible_files(spark: SparkSession, root: str, modified_after: dt.datetime | None = None) -> DataFrame:
@@ -110,7 +123,7 @@ def list_visible_files(spark: SparkSession, root: str, modified_after: dt.dateti
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if modified_after is not None:
-        reader = reader.option("modifiedAfter", _since_text(modified_after))
+        reader = reader.option("modifiedAfter", _since_text(spark, modified_after))
     return reader.load(root).select("path", "length")
 
 
@@ -185,9 +198,9 @@ def validate_lake(spark: SparkSession, root: str, modified_after: dt.datetime |
     return findings.select(relative.alias("path"), "kind", "detail")
 
 
-def raise_on_blocking(findings: DataFrame, limit: int = 50) -> None:
-    """Fail with the names of files whose findings block registration."""
-    blocking = findings.where(F.col("kind").isin(*BLOCKING_KINDS)).orderBy("path").limit(limit).collect()
+def raise_on_blocking(findings: DataFrame) -> None:
+    """Fail with the names of all files whose findings block registration."""
+    blocking = findings.where(F.col("kind").isin(*BLOCKING_KINDS)).orderBy("path").collect()
     if blocking:
         listed = "; ".join(f"{r['path']} ({r['kind']})" for r in blocking)
         raise LakeValidationError(f"lake has files that cannot be read through the declared schema: {listed}")

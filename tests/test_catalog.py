@@ -158,7 +158,7 @@ def test_validation_since_a_time_checks_only_newer_files(spark, nine, workdir):
     # A made-up broken file written before the cut-off, then a newer stray note.
     _write_text(spark, f"{workdir}/date=2024-01-31/hour=00/part-99999-old.c000.snappy.parquet", "not parquet")
     time.sleep(2)
-    cut = dt.datetime.now()
+    cut = dt.datetime.now(dt.timezone.utc)
     time.sleep(2)
     _write_text(spark, f"{workdir}/date=2024-01-31/hour=07/notes.txt", "made-up note")
     recent = {(r["kind"]) for r in validation.validate_lake(spark, workdir, modified_after=cut).collect()}
@@ -166,16 +166,36 @@ def test_validation_since_a_time_checks_only_newer_files(spark, nine, workdir):
     assert "unreadable" in {r["kind"] for r in validation.validate_lake(spark, workdir).collect()}
 
 
-def test_day_scoped_sync_adds_new_and_drops_stale_hours(spark, nine, workdir):
-    import datetime as dt
-
+def test_registration_follows_replaced_days_and_skips_other_files(spark, nine, workdir):
     name = _name()
     loads.ingest_day(spark, nine, "2024-01-31", workdir)
-    lakeops.register_lake_table(spark, name, workdir).collect()
+    _write_text(spark, f"{workdir}/date=2024-01-31/hour=07/notes.txt", "made-up note for this test")
+    assert lakeops.register_lake_table(spark, name, workdir).first()["num_rows"] == 5
     loads.ingest_day(spark, nine, "2024-02-01", workdir)
     loads.ingest_day(spark, nine.where(F.col("trip_id").isNull() | (F.col("trip_id") != "t4")), "2024-01-31", workdir)
-    days = [dt.date(2024, 1, 31), dt.date(2024, 2, 1)]
-    summary = lakeops.register_lake_table(spark, name, workdir, days=days).first()
+    summary = lakeops.register_lake_table(spark, name, workdir).first()
     assert (summary["action"], summary["num_rows"]) == ("update", 7)
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {catalog.quote_name(name)}").collect()}
-    assert "date=2024-01-31/hour=23" not in parts and "date=2024-02-01/hour=09" in parts
+    assert spark.table(name).where("date = DATE '2024-01-31' AND hour = '07'").count() > 0
+    assert catalog.table_stats(spark, name).first()["num_rows"] == 7
+
+
+def test_all_damaged_files_are_named(spark, workdir):
+    for i in range(60):  # made-up files that are not Parquet
+        _write_text(spark, f"{workdir}/date=2024-01-31/hour=00/part-{i:05d}.parquet", "damaged")
+    with pytest.raises(validation.LakeValidationError) as error:
+        validation.raise_on_blocking(validation.validate_lake(spark, workdir))
+    assert all(f"part-{i:05d}.parquet" in str(error.value) for i in range(60))
+
+
+def test_unknown_file_systems_fail_instead_of_condemning_files():
+    import pyarrow as pa
+
+    with pytest.raises((pa.ArrowInvalid, pa.ArrowNotImplementedError)):
+        validation._open_file("nosuchscheme://bucket/part-0.parquet")
+
+
+def test_loaded_days_alone_are_analysed(spark, nine, workdir):
+    loads.ingest_day(spark, nine, "2024-01-31", workdir)
+    rest = nine.where("start_time >= TIMESTAMP_NTZ '2024-02-01 00:00:00'")
+    got = lakeops.ingest_register_analyze(spark, rest, "2024-01-31", "2024-02-01", workdir, _name(), lag_days=0)
+    assert [str(r["date"]) for r in got.select("date").collect()] == ["2024-02-01"]

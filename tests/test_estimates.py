@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans import analyses, approx, graphs, models
 from ridelake.sources.tables import read_trips
+from tests.helpers import NINE_ROWS, trips_frame
 
 
 @pytest.fixture(scope="module")
@@ -149,5 +150,22 @@ def test_anomaly_flags_and_clusters_cover_every_row(trips):
     assert flags.where((F.col("duration_minutes") <= 0) & ~F.col("flagged")).count() == 0
     clusters = models.station_hourly_clusters(trips)
     assert clusters.count() == trips.where("start_time is not null and start_station_id is not null").select("start_station_id").distinct().count()
-    assert {r["profile"] for r in clusters.select("profile").distinct().collect()} <= {"commuter", "leisure", "too_few_trips"}
-    assert clusters.where("profile = 'too_few_trips' AND departures >= 50").count() == 0
+    assert clusters.where("cluster IS NULL OR profile NOT IN ('commuter', 'leisure')").count() == 0
+
+
+def test_every_station_gets_a_group_in_a_tiny_table(spark):
+    few = trips_frame(spark, NINE_ROWS)
+    stations = few.where("start_time IS NOT NULL AND start_station_id IS NOT NULL").select("start_station_id").distinct().count()
+    assert models.station_hourly_clusters(few).where("cluster IS NOT NULL").count() == stations
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, trips):
+    split = "spark.sql.files.maxPartitionBytes"
+    before, samples = spark.conf.get(split), []
+    try:
+        for size in ("64m", "100k"):
+            spark.conf.set(split, size)
+            samples.append(sorted(map(str, approx.trip_sample_per_day(trips, 0.05).collect())))
+    finally:
+        spark.conf.set(split, before)
+    assert samples[0] and samples[0] == samples[1]

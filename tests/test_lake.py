@@ -240,3 +240,30 @@ def test_salted_cap_equals_direct_cap(spark, sf001):
     assert canonical(tuple(r) for r in direct.select(*keys).collect()) == canonical(
         tuple(r) for r in salted.select(*keys).collect()
     )
+
+
+def test_resumable_load_keeps_what_a_plain_load_keeps(spark, nine, workdir):
+    for root, load in ((f"{workdir}/a", loads.lagged_incremental_load), (f"{workdir}/b", loads.resumable_range_load)):
+        loads.ingest_day(spark, nine, "2024-01-31", root)
+        later = nine.where("start_time >= TIMESTAMP_NTZ '2024-02-01 00:00:00'")
+        load(spark, later, "2024-01-31", "2024-02-01", root, lag_days=0)
+    assert lake_rows(spark, f"{workdir}/a") == lake_rows(spark, f"{workdir}/b")
+    assert count_by_day(spark, f"{workdir}/b") == {D(2024, 1, 31): 5, D(2024, 2, 1): 3}
+
+
+def test_batches_that_share_a_day_both_arrive(spark, nine, workdir):
+    day = nine.where("to_date(start_time) = DATE '2024-01-31'")
+    lakeops.load_conformed_batches(spark, [day.where("trip_id = 't4'"), day.where("trip_id != 't4' OR trip_id IS NULL")], workdir)
+    assert count_by_day(spark, workdir) == {D(2024, 1, 31): 5}
+
+
+def test_text_rules_reject_line_breaks_and_loose_json(spark):
+    from ridelake.functions.columns import is_canonical_station_text, station_number
+    from ridelake.functions.conf import run_settings
+
+    row = spark.createDataFrame([("3011\n",)], "t string").select(station_number("t"), is_canonical_station_text("t")).first()
+    assert row[0] is None and row[1] is False
+    texts = ['{"limit": 5} junk', '{"limit": 5}}', "{'limit': 5}", '{"limit": "300\\n"}', '{"limit": 5}', "{}"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, conf string")
+    got = [r[0] for r in df.orderBy("i").select(run_settings("conf")["reason"]).collect()]
+    assert got == ["malformed_conf"] * 3 + ["bad_limit", None, None]
