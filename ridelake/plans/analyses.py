@@ -95,14 +95,6 @@ def daily_avg_trips_per_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-DAILY_AVG_TRIPS_PER_HOUR_SQL = """
-WITH base AS (
-  SELECT CAST(start_time AS DATE) AS date, hour(start_time) AS h, count(*) AS n
-  FROM trips GROUP BY 1, 2)
-SELECT date, avg(n) AS daily_hourly_average_trip FROM base GROUP BY 1
-"""
-
-
 def avg_trips_by_hour_of_day(trips: DataFrame) -> DataFrame:
     """Per hour of day, the mean row count over the dates on which that hour has rows."""
     return (
@@ -199,17 +191,6 @@ def busiest_hour_per_day(trips: DataFrame) -> DataFrame:
     )
 
 
-BUSIEST_HOUR_PER_DAY_SQL = """
-WITH base AS (
-  SELECT CAST(start_time AS DATE) AS date, date_trunc('hour', start_time) AS hour_start,
-         count(DISTINCT trip_id) AS hourly_total_trip
-  FROM trips GROUP BY 1, 2)
-SELECT date, hour_start, hourly_total_trip FROM base
-QUALIFY row_number() OVER (PARTITION BY date ORDER BY hourly_total_trip DESC,
-                                                      hour_start ASC NULLS FIRST) = 1
-"""
-
-
 def busiest_hour_of_day(trips: DataFrame) -> DataFrame:
     """The hour 0 to 23 with the most distinct trips over all days; ties to the smallest hour, NULL first."""
     counts = trips.groupBy(hour_of_day().alias("hour_of_day")).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -14,12 +15,10 @@ SINGLE_TABLE = [
     (analyses.daily_trip_count, analyses.DAILY_TRIP_COUNT_SQL),
     (analyses.daily_avg_duration, analyses.DAILY_AVG_DURATION_SQL),
     (analyses.top_start_stations, analyses.TOP_START_STATIONS_SQL),
-    (analyses.daily_avg_trips_per_hour, analyses.DAILY_AVG_TRIPS_PER_HOUR_SQL),
     (analyses.avg_trips_by_hour_of_day, analyses.AVG_TRIPS_BY_HOUR_OF_DAY_SQL),
     (analyses.most_common_route, analyses.MOST_COMMON_ROUTE_SQL),
     (analyses.monthly_trip_count, analyses.MONTHLY_TRIP_COUNT_SQL),
     (analyses.longest_avg_duration_station, analyses.LONGEST_AVG_DURATION_STATION_SQL),
-    (analyses.busiest_hour_per_day, analyses.BUSIEST_HOUR_PER_DAY_SQL),
     (analyses.busiest_hour_of_day, analyses.BUSIEST_HOUR_OF_DAY_SQL),
     (analyses.quietest_day, analyses.QUIETEST_DAY_SQL),
     (analyses.busiest_day, analyses.BUSIEST_DAY_SQL),
@@ -49,7 +48,7 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, fn, sql):
     assert_same_rows(fn(read_trips(spark, odd_dir)), duck_tables(odd_dir), sql)
 
 
-@pytest.mark.parametrize("fn,sql", SINGLE_TABLE[:12], ids=[f.__name__ for f, _ in SINGLE_TABLE[:12]])
+@pytest.mark.parametrize("fn,sql", SINGLE_TABLE[:10], ids=[f.__name__ for f, _ in SINGLE_TABLE[:10]])
 def test_matches_sql_at_sf001(spark, sf001, fn, sql):
     assert_same_rows(fn(read_trips(spark, sf001)), duck_tables(sf001), sql)
 
@@ -143,3 +142,20 @@ def test_quarantine_and_comparable_rows_split_the_table(spark, odd_dir):
     assert good.unionByName(bad).exceptAll(trips).count() == 0
     reasons = {r["reason"] for r in quality.end_station_id_quarantine(trips).select("reason").distinct().collect()}
     assert reasons <= {"non_numeric", "non_canonical"}
+
+
+def test_hourly_averages_and_busiest_hours_match_plain_counts(spark, odd_dir):
+    trips = read_trips(spark, odd_dir)
+    rows, ids = Counter(), defaultdict(set)
+    for row in trips.select("start_time", "trip_id").collect():
+        hour = row["start_time"] and row["start_time"].replace(minute=0, second=0, microsecond=0)
+        rows[hour] += 1
+        ids[hour] |= {row["trip_id"]} - {None}
+    hours = defaultdict(list)
+    for hour in rows:
+        hours[hour and hour.date()].append(hour)
+    average = {r["date"]: r["daily_hourly_average_trip"] for r in analyses.daily_avg_trips_per_hour(trips).collect()}
+    assert average == pytest.approx({day: sum(rows[h] for h in found) / len(found) for day, found in hours.items()})
+    busiest = {r["date"]: (r["hour_start"], r["hourly_total_trip"]) for r in analyses.busiest_hour_per_day(trips).collect()}
+    best = {day: max(found, key=lambda h: (len(ids[h]), h and -h.hour)) for day, found in hours.items()}
+    assert busiest == {day: (hour, len(ids[hour])) for day, hour in best.items()}

@@ -267,3 +267,18 @@ def test_text_rules_reject_line_breaks_and_loose_json(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, conf string")
     got = [r[0] for r in df.orderBy("i").select(run_settings("conf")["reason"]).collect()]
     assert got == ["malformed_conf"] * 3 + ["bad_limit", None, None]
+
+
+def test_a_repeated_feed_leaves_every_file(spark, nine, workdir):
+    def files():
+        return sorted(os.path.join(d, f) for d, _, names in os.walk(local(workdir)) for f in names if f.endswith(".parquet"))
+
+    loads.ingest_day(spark, nine, "2024-01-31", workdir)
+    row = {c: None for c in nine.columns} | {"trip_id": "t4", "start_time": ts("2024-01-31 08:00:00"), "duration_minutes": 9}
+    message = trips_frame(spark, [row]).select(
+        F.lit(1).cast("bigint").alias("feed_id"), F.lit("2024-03-01").cast("timestamp_ntz").alias("received_at"), F.lit("upsert").alias("op"), "*"
+    )
+    feed.apply_feed(spark, message, workdir)
+    before = files()
+    feed.apply_feed(spark, message, workdir)
+    assert files() == before
