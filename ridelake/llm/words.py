@@ -35,7 +35,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power(base: np.uint64, name: str, size: int) -> np.ndarray:
     """``base`` to the powers 0 to ``size - 1``, kept between calls."""
-    if len(_powers.get(name, ())) < size:
+    if name not in _powers or len(_powers[name]) < size:
         steps = np.full(max(size, BLOCK_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)
