@@ -170,7 +170,7 @@ def _search(benchmark, least: float, batches: Iterator[pa.RecordBatch]) -> Itera
     needed = np.array([least * known.weight(s) if n >= SHINGLE else 0.0 for s, n in zip(known.shingles, known.sizes)])
     for batch in batches:
         ids = batch.column("doc_id")
-        for row, _, data, offsets in text_blocks(pc.utf8_lower(batch.column("text")), 1 << 20):
+        for row, _, data, offsets in text_blocks(pc.utf8_lower(batch.column("text"))):
             words = split_words(data, offsets)
             hashes, text = words.hashes(), words.word_text()
             sums, held = bit_sums(hashes), known.held(hashes)

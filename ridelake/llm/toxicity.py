@@ -25,10 +25,11 @@ from ridelake.llm.words import Words, mix, split_words, text_blocks
 from ridelake.operators.joins import join_bounded
 from ridelake.sources.tables import read_table
 
-LETTERS = 12  # bytes of a word that are predicted one by one; what follows counts as one last letter
+LETTERS = 8  # bytes of a word that are predicted one by one; what follows counts as one last letter
 DISCOUNT = 0.9
 MODEL_NODES = 1_000_000
 CALIBRATION_ROWS = 50_000
+COUNTED_BYTES = 2 << 20  # texts are counted together in blocks of this size, which saves rows
 _ROOT = 0
 
 
@@ -49,7 +50,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block of texts: documents of each class that hold a word with each beginning."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
-        for first, last, data, offsets in text_blocks(batch.column("text")):
+        for first, last, data, offsets in text_blocks(batch.column("text"), COUNTED_BYTES):
             words = split_words(data, offsets)
             if not len(words.starts):
                 continue
