@@ -19,8 +19,17 @@ from ridelake.operators.joins import join_bounded
 from ridelake.sources.tables import read_table
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a thousand rows at a time, since rows of whole documents are large.
+
+    The setting stays on the session, as the stages run only when their result is used.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents whose text is scored as toxic; models are trained on the ``labels`` table."""
+    _short_batches(spark)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     scored = score_toxicity(keyed, read_table(spark, tables_dir, "labels"))
     rejected = stored(scored.where("predicted = 1").select("text_key").distinct(), "toxic-texts")
@@ -33,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows that repeat an id are told apart by their text and kept once each.  Rows without
     an id stay only where no other document can stand for their group.
     """
+    _short_batches(spark)
     groups = stored(near_duplicate_groups(docs), "duplicate-groups")
     dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
     kept = join_bounded(docs, dropped, "doc_id", "left_anti")
@@ -45,6 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of an item of the ``benchmark`` table."""
+    _short_batches(spark)
     leaks = stored(find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaks")
     return join_bounded(docs, leaks, "doc_id", "left_anti").select(docs.columns)
 
@@ -56,6 +67,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the remaining documents into training windows."""
+    _short_batches(spark)
     return packing_report(docs)
 
 
