@@ -178,6 +178,15 @@ def register_lake_table(
     return catalog.summary(spark.table(name), name, action, catalog.parquet_bytes(spark, root))
 
 
+def registered_day_counts(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """Register the lake as ``name`` and count the rows of each day through the table.
+
+    Notes, markers and backup copies beside the Parquet files change nothing.
+    """
+    register_lake_table(spark, name, root).collect()
+    return spark.table(name).groupBy("date").agg(F.count(F.lit(1)).alias("trip_rows"))
+
+
 def register_dry_run(spark: SparkSession, name: str, root: str) -> DataFrame:
     """What registering would report, without touching the catalog or the lake."""
     action = catalog.planned_action(spark, name)

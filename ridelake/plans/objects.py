@@ -59,7 +59,7 @@ def lake_object_audit(objects: DataFrame) -> DataFrame:
 
 
 # DuckDB form of the classification, shared by the listing reference queries.
-_KINDS_SQL = """
+OBJECT_KINDS_SQL = """
 WITH k AS (
   SELECT *, regexp_extract(object_name, '^trips/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([01][0-9]|2[0-3])/([^/]+)$', 1) AS dtxt,
          regexp_extract(object_name, '^trips/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([01][0-9]|2[0-3])/([^/]+)$', 2) AS htxt,
@@ -81,10 +81,10 @@ kinds AS (
   FROM c)
 """
 
-LAKE_OBJECT_AUDIT_SQL = _KINDS_SQL + "SELECT bucket, object_name, kind FROM kinds"
+LAKE_OBJECT_AUDIT_SQL = OBJECT_KINDS_SQL + "SELECT bucket, object_name, kind FROM kinds"
 
 
-def _data_files(objects: DataFrame, kinds: list[str]) -> DataFrame:
+def lake_data_files(objects: DataFrame, kinds: list[str]) -> DataFrame:
     k = objects.withColumn("kind", object_kind()).where(F.col("kind").isin(kinds))
     return k.select(
         "bucket",
@@ -104,7 +104,7 @@ def rerun_duplicate_files(objects: DataFrame) -> DataFrame:
     (ties: larger ``generation``); every other write's files are stale.  Files
     are first summed per write, then per partition, with no join back.
     """
-    files = _data_files(objects, ["data", "empty_data"])
+    files = lake_data_files(objects, ["data", "empty_data"])
     per_write = files.groupBy("bucket", "date", "hour", "write_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size_bytes").alias("bytes"),
@@ -128,7 +128,7 @@ def rerun_duplicate_files(objects: DataFrame) -> DataFrame:
 
 
 _DATA_FILES_SQL = (
-    _KINDS_SQL
+    OBJECT_KINDS_SQL
     + """,
 f AS (SELECT bucket, CAST(dtxt AS DATE) AS date, htxt AS hour,
              regexp_extract(fname, 'part-[0-9]{5}-(.+?)\\.c000', 1) AS write_id,
@@ -157,7 +157,7 @@ FROM p WHERE writes >= 2
 
 def lake_bytes_by_day(objects: DataFrame) -> DataFrame:
     """Per bucket and day: non-empty data files, their bytes and the distinct hours holding them."""
-    files = _data_files(objects, ["data"])
+    files = lake_data_files(objects, ["data"])
     return files.groupBy("bucket", "date").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size_bytes").cast("bigint").alias("bytes"),
@@ -177,7 +177,7 @@ FROM f WHERE kind = 'data' GROUP BY 1, 2
 
 def small_file_report(objects: DataFrame) -> DataFrame:
     """Partitions with two or more data files (empty ones included): compaction candidates."""
-    files = _data_files(objects, ["data", "empty_data"])
+    files = lake_data_files(objects, ["data", "empty_data"])
     return (
         files.groupBy("bucket", "date", "hour")
         .agg(

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.schema import SOURCE_SCHEMA
 
-TABLES = ("trips", "trip_feed", "stations", "load_runs", "lake_objects")
+TABLES = (
+    "trips", "trip_feed", "stations", "load_runs", "lake_objects", "trip_audits", "event_trips", "rentals", "dock_reports",
+)
 
 
 def _norm(v):
