@@ -4,8 +4,8 @@ The table is external: it owns no files, only the declared schema, the
 ``date``/``hour`` partitioning and the lake's location, so dropping it never
 deletes data.  Reads find the partitions in the lake's directories and skip files
 that are not Parquet.  Registration creates the table when missing and otherwise
-updates it; either way cached file listings are dropped, so new and replaced days appear.  A table of the same name that owns its data (a managed table) is never
-touched.
+updates it; either way cached file listings are dropped, so new and replaced days
+appear.  A table of the same name that owns its data (a managed table) is never touched.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from ridelake.schema import TRIP_SCHEMA
 from ridelake.sources import fs
 
+# The lake's partition directories below its root.
+PARTITION_GLOB = "/date=*/hour=*"
+
 
 class CatalogError(RuntimeError):
     """Raised when a table cannot be registered safely."""
@@ -67,19 +70,28 @@ def _schema_matches(spark: SparkSession, name: str) -> bool:
     return current == [(f.name, f.dataType) for f in TRIP_SCHEMA.fields]
 
 
+def _data_location(spark: SparkSession, root: str) -> str:
+    """The lake's partition directories, or its root while it has none."""
+    return root + PARTITION_GLOB if fs.glob(spark, root + PARTITION_GLOB) else root
+
+
 def _create(spark: SparkSession, name: str, root: str) -> None:
     """Create the table so that it reads the lake's ``*.parquet`` files and nothing else beside them.
 
     Spark applies a file name filter only where it finds the partitions in the
-    directories itself, so the catalog is told not to keep a list of them.
+    directories itself, so the catalog is told not to keep a list of them.  The location
+    names the partition directories, as files outside them would stop that search.
     """
+    location = _data_location(spark, root)
+    base = "" if location == root else f", basePath {_sql_text(root)}"
     setting = "spark.sql.hive.manageFilesourcePartitions"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")
     try:
         spark.sql(
             f"CREATE TABLE {quote_name(name)} ({declared_columns_ddl()}) USING parquet "
-            f"OPTIONS (pathGlobFilter '*.parquet') PARTITIONED BY (`date`, `hour`) LOCATION {_sql_text(root)}"
+            f"OPTIONS (pathGlobFilter '*.parquet'{base}) "
+            f"PARTITIONED BY (`date`, `hour`) LOCATION {_sql_text(location)}"
         )
     finally:
         spark.conf.set(setting, before)
@@ -102,7 +114,7 @@ def create_or_update_table(spark: SparkSession, name: str, root: str) -> str:
     location = fs.qualify(spark, root)
     if action == "create":
         _create(spark, name, location)
-    elif table_location(spark, name) != location or not _schema_matches(spark, name) or not _finds_partitions(spark, name):
+    elif table_location(spark, name) != _data_location(spark, location) or not _schema_matches(spark, name) or not _finds_partitions(spark, name):
         spark.sql(f"DROP TABLE {quote_name(name)}")
         _create(spark, name, location)
     spark.sql(f"REFRESH TABLE {quote_name(name)}")
@@ -151,6 +163,6 @@ def summary(rows: DataFrame, name: str, action: str, num_bytes: int) -> DataFram
 
 def table_stats(spark: SparkSession, name: str) -> DataFrame:
     """The table's name, the rows readable through it and the bytes of its Parquet data files."""
-    location = table_location(spark, name)
+    location = table_location(spark, name).removesuffix(PARTITION_GLOB)
     stats = summary(spark.table(name), name, "", parquet_bytes(spark, location))
     return stats.select("table_name", "num_rows", "num_bytes")

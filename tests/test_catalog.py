@@ -170,6 +170,8 @@ def test_registration_follows_replaced_days_and_skips_other_files(spark, nine, w
     name = _name()
     loads.ingest_day(spark, nine, "2024-01-31", workdir)
     _write_text(spark, f"{workdir}/date=2024-01-31/hour=07/notes.txt", "made-up note for this test")
+    _write_text(spark, f"{workdir}/README.txt", "made-up note for this test")
+    _write_text(spark, f"{workdir}/docs/notes.txt", "made-up note for this test")
     assert lakeops.register_lake_table(spark, name, workdir).first()["num_rows"] == 5
     loads.ingest_day(spark, nine, "2024-02-01", workdir)
     loads.ingest_day(spark, nine.where(F.col("trip_id").isNull() | (F.col("trip_id") != "t4")), "2024-01-31", workdir)
