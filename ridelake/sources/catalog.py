@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from ridelake.schema import TRIP_SCHEMA
 from ridelake.sources import fs
 
-# The lake's partition directories below its root.
-PARTITION_GLOB = "/date=*/hour=*"
+# The lake's day directories below its root; one path per day keeps listings short.
+PARTITION_GLOB = "/date=*"
 
 
 class CatalogError(RuntimeError):
@@ -71,7 +71,7 @@ def _schema_matches(spark: SparkSession, name: str) -> bool:
 
 
 def _data_location(spark: SparkSession, root: str) -> str:
-    """The lake's partition directories, or its root while it has none."""
+    """The lake's day directories, or its root while it has none."""
     return root + PARTITION_GLOB if fs.glob(spark, root + PARTITION_GLOB) else root
 
 
@@ -80,7 +80,7 @@ def _create(spark: SparkSession, name: str, root: str) -> None:
 
     Spark applies a file name filter only where it finds the partitions in the
     directories itself, so the catalog is told not to keep a list of them.  The location
-    names the partition directories, as files outside them would stop that search.
+    names the day directories, as files outside them would stop that search.
     """
     location = _data_location(spark, root)
     base = "" if location == root else f", basePath {_sql_text(root)}"
