@@ -4,7 +4,7 @@ Every item gets a 64-bit SimHash of its leading words and one of its trailing wo
 so does every window of that many words in every document.  The fingerprint is cut into four blocks of 16 bits: two
 fingerprints within 11 bits of each other agree in one of them up to two bits, so a
 look-up per block finds all of them.  What they find is confirmed by the similarity of
-the five-word shingles, weighted by how few items share a shingle.
+the five-word shingles, weighted by how few of the benchmark's texts share a shingle.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.words import Words, shingle_hashes, shingle_sets, split_words, text_blocks, text_buffer
+from ridelake.llm.storage import stored
+from ridelake.llm.words import Words, mix, shingle_hashes, shingle_sets, split_words, text_blocks, text_buffer
 from ridelake.sources.tables import read_table
 
 RADIUS = 11
@@ -123,11 +124,15 @@ class Benchmark:
     indexes: list[Index]
 
     @staticmethod
-    def of(ids: list[int], texts: list[str]) -> Benchmark:
+    def of(ids: list[int], texts: list[str], common: np.ndarray, texts_with: np.ndarray) -> Benchmark:
+        """``texts_with`` counts the texts of the whole benchmark that hold each shingle of ``common``; others are in one."""
         words = split_words(*text_buffer(pc.utf8_lower(pa.array(texts, pa.string()))))
         sizes = np.diff(words.first_word)
         shingles = shingle_sets(words)
-        weighed, counts = np.unique(np.concatenate([*shingles, np.zeros(0, np.uint64)]), return_counts=True)
+        weighed = np.unique(np.concatenate([*shingles, np.zeros(0, np.uint64)]))
+        counts = np.ones(len(weighed))
+        _, at, which = np.intersect1d(weighed, common, assume_unique=True, return_indices=True)
+        counts[at] = texts_with[which]
         sums, windows = bit_sums(words.hashes()), np.array([window_size(n - n // 12) if n else 0 for n in sizes])
         indexes = []
         for size in np.unique(windows[windows > 0]).tolist():
@@ -148,21 +153,35 @@ class Benchmark:
             upto[maybe + 1] = np.where(self.weighed[at] == shingles[maybe], self.weights[at], 0.0)
         return np.cumsum(upto)
 
-    def weight(self, shingles: np.ndarray) -> float:
-        """Weighted size of a set; a shingle of no item weighs 1."""
+    def weight(self, shingles: np.ndarray, other: float = 0.0) -> float:
+        """Weighted size of a set; a shingle of no item weighs ``other``."""
         if not len(self.weighed):
-            return float(len(shingles))
+            return other * len(shingles)
         at = np.minimum(np.searchsorted(self.weighed, shingles), len(self.weighed) - 1)
-        return float(np.where(self.weighed[at] == shingles, self.weights[at], 1.0).sum())
+        return float(np.where(self.weighed[at] == shingles, self.weights[at], other).sum())
 
 
 def _similarity(benchmark: Benchmark, item: int, words: Words, text: int, first: int) -> float:
-    """Weighted Jaccard similarity of an item and the words of a text from ``first`` on."""
+    """Weighted Jaccard similarity of an item and the words of a text from ``first`` on.
+
+    A shingle of no item weighs as much as the item's average one, so an edit costs the
+    same however many items share the passage.
+    """
     last = min(first + int(benchmark.sizes[item]), int(words.first_word[text + 1]))
     part = Words(words.data, np.array([0, len(words.data)]), words.starts[first:last], words.ends[first:last], np.array([0, last - first]), words.sums)
     found, own = shingle_sets(part)[0], benchmark.shingles[item]
-    shared = benchmark.weight(np.intersect1d(found, own, assume_unique=True))
-    return shared / (benchmark.weight(found) + benchmark.weight(own) - shared)
+    shared, whole = benchmark.weight(np.intersect1d(found, own, assume_unique=True)), benchmark.weight(own)
+    return shared / (benchmark.weight(found, whole / len(own)) + whole - shared)
+
+
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, with a number that equal sets of shingles have in common."""
+    for batch in batches:
+        for _, _, data, offsets in text_blocks(pc.utf8_lower(batch.column("text"))):
+            sets = shingle_sets(split_words(data, offsets))
+            texts = np.repeat(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64), [len(s) for s in sets])
+            shingles = np.concatenate(sets)
+            yield pa.RecordBatch.from_arrays([pa.array(texts.view(np.int64)), pa.array(shingles.view(np.int64))], names=["text_id", "shingle"])
 
 
 def _search(benchmark, least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,10 +230,18 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    pairs = "text_id long, shingle long"
+    common = stored(
+        items.select("text").mapInArrow(_item_shingles, pairs).distinct().groupBy("shingle").count().where("count > 1"), "common-shingles"
+    )
     found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        shared = spark.sparkContext.broadcast(Benchmark.of([r.item_id for r in rows], [r.text for r in rows]))
+        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
+        rows = chosen.orderBy("item_id", "text").collect()
+        counts = common.join(chosen.select("text").mapInArrow(_item_shingles, pairs), "shingle", "left_semi").toArrow()
+        shared = spark.sparkContext.broadcast(
+            Benchmark.of([r.item_id for r in rows], [r.text for r in rows], counts["shingle"].to_numpy().view(np.uint64), counts["count"].to_numpy())
+        )
         found.append(docs.mapInArrow(lambda batches, shared=shared: _search(shared, least, batches), FOUND))
     result = found[0]
     for more in found[1:]:

@@ -94,6 +94,18 @@ def test_passages_are_found_and_clean_documents_left(spark):
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("items_at_once", [20_000, 2])
+def test_edited_copies_of_repeated_items_are_found(spark, monkeypatch, items_at_once):
+    monkeypatch.setattr("ridelake.llm.decontamination.ITEMS_AT_ONCE", items_at_once)
+    words = [f"w{i}" for i in range(50)]
+    edited = " ".join([*words[:25], "other", *words[26:]])
+    docs = spark.createDataFrame([(1, edited, "s", "k")], DOCS)
+    longer = [(i, " ".join([*words, *(f"x{i}_{k}" for k in range(8))])) for i in (6, 7)]  # these share the passage
+    benchmark = spark.createDataFrame([*((i, " ".join(words)) for i in range(5)), *longer], "item_id long, text string")
+    found = {r.item_id: r.similarity for r in find_benchmark_passages(docs, benchmark).collect()}
+    assert set(range(5)) <= set(found) and all(found[i] == pytest.approx(41 / 51) for i in range(5))
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
