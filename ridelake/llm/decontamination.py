@@ -1,7 +1,8 @@
 """Find passages of benchmark items in training documents.
 
-Every item gets a 64-bit SimHash of its leading words and one of its trailing words, and
-so does every window of that many words in every document.  The fingerprint is cut into four blocks of 16 bits: two
+Every item gets a 64-bit SimHash of its leading words and one of its trailing words, a long
+item also of windows spaced over all of it, and so does every window of that many words in
+every document.  The fingerprint is cut into four blocks of 16 bits: two
 fingerprints within 11 bits of each other agree in one of them up to two bits, so a
 look-up per block finds all of them.  What they find is confirmed by the similarity of
 the five-word shingles, weighted by how few of the benchmark's texts share a shingle.
@@ -136,8 +137,9 @@ class Benchmark:
         sums, windows = bit_sums(words.hashes()), np.array([window_size(n - n // 12) if n else 0 for n in sizes])
         indexes = []
         for size in np.unique(windows[windows > 0]).tolist():
-            items = np.flatnonzero(windows == size)
-            items, skipped = np.tile(items, 2), np.concatenate((0 * items, sizes[items] - size))
+            # Parts start half a window apart, which leaves just the first and the last of items of up to 1.5 windows.
+            parts = [(i, at) for i in np.flatnonzero(windows == size) for at in (*range(0, sizes[i] - size, max(1, size // 2)), sizes[i] - size)]
+            items, skipped = np.array(parts, dtype=np.int64).T
             indexes.append(Index.of(size, items, skipped, fingerprints(sums, size)[words.first_word[items] + skipped]))
         return Benchmark(ids, sizes, shingles, weighed, 1 / counts, indexes)
 
@@ -200,7 +202,7 @@ def _search(benchmark, least: float, batches: Iterator[pa.RecordBatch]) -> Itera
                 first = np.maximum(windows - skipped, words.first_word[text[windows]])
                 # A passage whose shingles weigh too little in all cannot be similar.
                 whole &= held[np.minimum(first + known.sizes[items], len(text))] - held[first] >= needed[items] - 1e-9
-                for window, item in zip(first[whole].tolist(), items[whole].tolist()):
+                for window, item in set(zip(first[whole].tolist(), items[whole].tolist())):
                     similarity = _similarity(known, item, words, int(text[window]), window)
                     if similarity >= least:
                         key = int(text[window]), item

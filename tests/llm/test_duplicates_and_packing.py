@@ -106,6 +106,14 @@ def test_edited_copies_of_repeated_items_are_found(spark, monkeypatch, items_at_
     assert set(range(5)) <= set(found) and all(found[i] == pytest.approx(41 / 51) for i in range(5))
 
 
+def test_the_middle_of_a_long_item_is_found(spark):
+    words, filler = [f"w{i}" for i in range(1000)], " ".join(f"f{i}" for i in range(200))
+    texts = [" ".join(words[60:940]), f"{filler} {' '.join(words[60:940])} {filler}", f"{filler} {' '.join(words[300:700])} {filler}"]
+    docs = spark.createDataFrame([(i, t, "s", "k") for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert {r.doc_id for r in find_benchmark_passages(docs, benchmark).collect()} == {0, 1}
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
