@@ -159,9 +159,10 @@ def _groups_of_clusters(docs: DataFrame, texts: DataFrame, clusters: DataFrame,
     """Exact groups ``(text_id, group_id)`` of the clustered texts."""
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / chunk_texts).alias("chunks"))
     large = stored(sizes.where("chunks > 1"), "large-clusters")
-    # One document stands for each text; where its id occurs again with another text, that text is left out here.
-    chosen = clusters.join(texts, "text_id").select("text_id", "cluster", F.col("first_doc").alias("doc_id"))
-    known = join_bounded(docs, chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    # One document stands for each text, which keeps families of copies small; texts without any id are read from all
+    # rows that lack one.  What else these rows hold is left out by the join with the clusters.
+    chosen = clusters.join(texts, "text_id").select(F.col("first_doc").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    known = join_bounded(docs, chosen, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
     sets = join_bounded(known.mapInArrow(_collect_sets, "text_id long, shingles binary"), clusters, "text_id")
     if large.isEmpty():
         blocks = sets.select(F.col("cluster").alias("block"), "text_id", "shingles").dropDuplicates(["block", "text_id"])

@@ -61,6 +61,13 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_without_an_id_link_others(spark):
+    words = [f"w{i}" for i in range(60)]
+    start, middle, end = (" ".join(words[a : a + 50]) for a in (0, 5, 10))  # only neighbours are similar enough
+    docs = spark.createDataFrame([(1, start, "s", "k"), (None, middle, "s", "k"), (3, end, "s", "k")], DOCS)
+    assert [r.component_id for r in near_duplicate_groups(docs).collect()] == [1, 1, 1]
+
+
 def test_signature_tree_finds_every_link():
     draw = np.random.default_rng(5)
     bases = [draw.integers(0, 2**63, 60, dtype=np.uint64) for _ in range(9)]
