@@ -6,7 +6,7 @@ and returns documents with the same columns; the last returns packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.decontamination import find_benchmark_passages
@@ -39,25 +39,48 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id.
 
-    Rows that repeat an id are told apart by their text and kept once each.  Rows without
-    an id stay only where no other document can stand for their group.
+    Groups are of texts, so rows that repeat an id are told apart by their text; a
+    repeated row is kept once.  A row without an id stays only where no other document
+    can stand for its group.  Blank texts are in no group.
     """
     _short_batches(spark)
-    groups = stored(near_duplicate_groups(docs), "duplicate-groups")
-    dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
-    kept = join_bounded(docs, dropped, "doc_id", "left_anti")
-    repeated = stored(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    text_key = F.xxhash64("text").alias("text_key")
+    groups = stored(
+        near_duplicate_groups(docs.select(F.xxhash64("text").alias("doc_id"), "text")).where("n_shingles > 0")
+        .select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("group_id")).distinct(),
+        "duplicate-groups",
+    )
+    rows = docs.select("doc_id", text_key).groupBy("doc_id", "text_key").count()
+    rows = stored(join_bounded(rows, groups, "text_key", "left"), "grouped-rows")
+    first = rows.where("group_id IS NOT NULL").groupBy("group_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first"), F.count("*").alias("members")
+    )
+    others = join_bounded(rows, stored(first.where("members > 1"), "first-of-groups"), "group_id")
+    dropped = stored(
+        others.where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))).select("doc_id", "text_key"),
+        "near-duplicates",
+    )
+
+    def among(some: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(some["doc_id"]) & (F.xxhash64(docs["text"]) == some["text_key"])
+
+    kept = join_bounded(docs, dropped, among(dropped), "left_anti")
+    repeated = stored(
+        rows.where("count > 1 AND (doc_id IS NOT NULL OR group_id IS NOT NULL)").select("doc_id", "text_key"), "repeated-rows"
+    )
     if repeated.isEmpty():
         return kept
-    again = join_bounded(kept, repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return join_bounded(kept, repeated, "doc_id", "left_anti").select(docs.columns).unionByName(again)
+    again = join_bounded(kept, repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_bounded(kept, repeated, among(repeated), "left_anti").unionByName(again)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of an item of the ``benchmark`` table."""
+    """Drop the documents whose text holds a passage of an item of the ``benchmark`` table."""
     _short_batches(spark)
-    leaks = stored(find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return join_bounded(docs, leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_benchmark_passages(keyed, read_table(spark, tables_dir, "benchmark"))
+    leaks = stored(found.select(F.col("doc_id").alias("text_key")).distinct(), "leaks")
+    return join_bounded(docs, leaks, F.xxhash64(docs["text"]) == leaks["text_key"], "left_anti")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
