@@ -50,6 +50,10 @@ LABELLED_BLOCKS = np.array([
     [2, 1.0, 3, 1.0, 2, 1.0, 0, 0, 0], [4, 0.8, 2, 1.0, 5, 0.9, 0, 0, 0], [14, 0.9, 6, 1.0, 9, 1.0, 0, 0, 0],
     [3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0], [5, 0.0, 4, 0.0, 3, 0.5, 0, 0, 0], [30, 0.8, 12, 0.9, 4, 1.0, 0, 0, 0],
     [1, 1.0, 1, 1.0, 40, 0.0, 0, 0, 0], [3, 1.0, 2, 1.0, 0, 0.0, 0, 0, 0], [9, 0.9, 50, 0.0, 12, 0.0, 0, 0, 0],
+    [45, 0.0, 30, 0.0, 2, 1.0, 0, 0, 1], [90, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1], [28, 0.1, 50, 0.0, 6, 0.9, 0, 0, 1],
+    [12, 0.0, 40, 0.0, 4, 1.0, 0, 0, 1], [60, 0.0, 5, 1.0, 8, 0.5, 0, 0, 1], [16, 0.0, 3, 1.0, 35, 0.0, 0, 0, 1],
+    [2, 0.0, 60, 0.0, 2, 1.0, 0, 0, 0], [6, 0.0, 35, 0.0, 3, 1.0, 0, 0, 0], [4, 0.0, 3, 1.0, 5, 0.9, 0, 0, 0],
+    [2, 0.0, 60, 0.0, 2, 1.0, 1, 0, 1], [6, 0.0, 35, 0.0, 3, 1.0, 1, 0, 1], [4, 0.0, 3, 1.0, 5, 0.9, 1, 0, 1],
 ])
 
 
