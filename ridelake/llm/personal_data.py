@@ -28,6 +28,9 @@ GIVEN_NAMES = (
 )
 # Countries whose bank accounts have international numbers, by the two letters they start with.
 ACCOUNT_COUNTRIES = ("AT", "BE", "CH", "DE", "DK", "ES", "FI", "FR", "GB", "IE", "IT", "LU", "NL", "NO", "PL", "PT", "SE")
+TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Mme")
+# Capitalised words that come before a name and are no part of it.
+BEFORE_NAMES = ("Name", "Contact", "Signed", "Dear", "Regards", "Prof", "Herrn", "Señor", "Señora", "Monsieur", "Madame")
 NAME_CUES = r"(?:name|contact|signed|dear|regards|mrs?|ms|dr|prof|herrn?|frau|señora?|monsieur|madame|m\.?me)\W*$"
 PHONE_CUES = r"(?:phone|tel|telephone|call|fax|mobile|cell|telefon|téléphone|teléfono|móvil|handy)\W*$"
 ACCOUNT_CUES = r"(?:iban|account|konto|compte|cuenta)\W*(?:no|number|nr)?\W*$"
@@ -35,6 +38,9 @@ CONTEXT_CHARS = 24
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _DIGITS_ONLY = "[^0-9]"
+# A listed name or title always starts a span of its own, so that a capitalised word before it does not hide it.
+_KNOWN_START = rf"(?:{'|'.join((*GIVEN_NAMES, *TITLES))})\.?\x20"
+_NAME_PART = r"\p{Lu}\p{Ll}++"
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,8 @@ KINDS = (
         lambda value: F.length(_digits(value)).between(10, 15),
     ),
     Kind(
-        "person", rf"(?=[A-Z])(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)}|Mr|Mrs|Ms|Dr|Herr|Frau|Mme)\.?\x20\p{{Lu}}\p{{Ll}}++(?:\x20\p{{Lu}}\p{{Ll}}++)?",
+        "person",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_KNOWN_START}|(?!(?:{'|'.join(BEFORE_NAMES)})\x20){_NAME_PART}\x20(?!{_KNOWN_START})){_NAME_PART}(?:\x20{_NAME_PART})?",
         lambda text: F.lit(True), lambda value: value.rlike(r"^\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}{2,}"), False,
         lambda value: F.when(value.rlike(rf"^(?:{'|'.join(GIVEN_NAMES)}) "), 1).otherwise(-1), NAME_CUES,
     ),
