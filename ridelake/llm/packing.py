@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ from ridelake.sources.tables import read_table
 # How this vocabulary's training text was cut before pairs of bytes were merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# White space so long that the split pattern would run out of memory on it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 CLASSES = 16
 MOST_PIECES = 4
 BATCH_TOKENS = 8 << 20
@@ -34,17 +37,35 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 
 @functools.cache
-def tokenizer(ranks_path: str):
+def tokenizer(ranks_path: str, split_pattern: str = SPLIT_PATTERN):
     """The byte-pair encoder whose tokens and ranks are listed in ``ranks_path``."""
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
-        "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+        "byte-bpe", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
     )
 
 
+def token_ids(ranks_path: str, text: str) -> np.ndarray:
+    """The token ids of ``text``.
+
+    Long white space is encoded by itself.  It ends before its last character, which belongs
+    to the word that follows, unless the text or an end-of-text mark follows.
+    """
+    encode, found, at = tokenizer(ranks_path).encode_to_numpy, [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end()
+        if end < len(text) and not text.startswith(END_OF_TEXT, end):
+            end -= 1
+        found.append(encode(text[at : space.start()], allowed_special="all"))
+        found.append(tokenizer(ranks_path, r"\s+").encode_to_numpy(text[space.start() : end]))
+        at = end
+    found.append(encode(text[at:], allowed_special="all"))
+    return np.concatenate(found) if len(found) > 1 else found[0]
+
+
 def fillings(total: int, most: int, largest: int | None = None) -> list[tuple[int, ...]]:
     """The ways to write ``total`` as a sum of at most ``most`` whole numbers, largest first."""
     if total == 0:
@@ -147,7 +168,6 @@ def pack(sizes: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, i
 
 
 def _pack_partition(ranks_path: str, window: int, separator: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode = tokenizer(ranks_path).encode_to_numpy
     end = np.array([separator], dtype=np.uint32)
     first_sequence = TaskContext.get().partitionId() << 33
 
@@ -172,7 +192,7 @@ def _pack_partition(ranks_path: str, window: int, separator: int, batches: Itera
         for text in batch.column("text"):
             text = text.as_py() or ""
             if (found := seen.get(text)) is None:
-                found = np.concatenate((encode(text, allowed_special="all"), end))
+                found = np.concatenate((token_ids(ranks_path, text), end))
                 seen[text] = found
             tokens.append(found)
             held += len(found)

@@ -11,7 +11,7 @@ import pytest
 
 from ridelake.llm.decontamination import find_benchmark_passages
 from ridelake.llm.ngram_join import near_duplicate_groups
-from ridelake.llm.packing import fillings, non_negative_least_squares, pack, pack_documents
+from ridelake.llm.packing import fillings, non_negative_least_squares, pack, pack_documents, token_ids
 from ridelake.llm.signature_tree import similar_groups
 
 DOCS = "doc_id long, text string, source string, keys string"
@@ -143,6 +143,16 @@ def test_packing_is_an_exact_round_trip(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_long_white_space_has_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = [" " * 2_000_000, "\n" * 1_000_000 + "end", "a" + "\t " * 3000 + "<|endoftext|>" + " " * 4096 + "b", " " * 4097 + "\u3000" * 5000 + "7"]
+    for text in texts:
+        assert token_ids(os.path.join(folder, "byte_bpe_50k.tiktoken"), text).tolist() == encoder.encode(text, add_special_tokens=False).ids
+
+
 def test_least_squares_and_fillings():
     assert fillings(4, 2) == [(4,), (3, 1), (2, 2)]
     a = np.array([[1.0, 0.0, 1.0], [0.0, 1.0, 1.0]])
