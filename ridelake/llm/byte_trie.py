@@ -41,12 +41,12 @@ def _edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     Node 0 is the root; nodes are numbered level by level, so siblings are neighbours.
     """
     starts, lengths = offsets[:-1], np.diff(offsets)
-    parents, symbols = [np.zeros(1, dtype=np.int64)], [np.zeros(1, dtype=np.int64)]
-    at, nodes = np.zeros(len(starts), dtype=np.int64), 1
+    parents, symbols = [np.zeros(1, dtype=np.int32)], [np.zeros(1, dtype=np.uint8)]
+    at, nodes = np.zeros(len(starts), dtype=np.int32), 1
     going = np.flatnonzero(lengths > 0)
     depth = 0
     while len(going):
-        parent, symbol = at[going], data[starts[going] + depth].astype(np.int64)
+        parent, symbol = at[going], data[starts[going] + depth]
         new = np.ones(len(going), dtype=bool)
         new[1:] = (parent[1:] != parent[:-1]) | (symbol[1:] != symbol[:-1])
         at[going] = nodes - 1 + np.cumsum(new)
@@ -66,12 +66,12 @@ def build_trie(data: np.ndarray, offsets: np.ndarray) -> Trie:
     """
     parent, symbol, ends = _edges(data, offsets)
     nodes = len(parent)
-    first = np.searchsorted(parent[1:], np.arange(nodes)) + 1  # parents ascend, as levels do
-    children = np.bincount(parent[1:], minlength=nodes)
+    children = np.bincount(parent[1:], minlength=nodes).astype(np.int32)
+    first = np.cumsum(children, dtype=np.int32) - children + 1  # parents ascend, as levels do
     size = nodes + nodes // 8 + 512
     used = np.zeros(size, dtype=bool)
     used[ROOT] = True
-    place = np.full(nodes, -1, dtype=np.int64)  # base of each node
+    place = np.full(nodes, -1, dtype=np.int32)  # base of each node
     draw = np.random.default_rng(1)
     most = int(children.max(initial=0))
     while most > 1:
@@ -99,11 +99,12 @@ def build_trie(data: np.ndarray, offsets: np.ndarray) -> Trie:
             rounds += 1
         most = least - 1
     single = np.flatnonzero(children == 1)
-    free = np.flatnonzero(~used[256:]) + 256  # so that no base is negative
+    free = np.flatnonzero(~used[256:])[: len(single)] + 256  # so that no base is negative
     if len(free) < len(single):
         free = np.concatenate((free, len(used) + np.arange(len(single) - len(free))))
-    place[single] = free[: len(single)] - symbol[first[single]]
-    slot = np.zeros(nodes, dtype=np.int64)
+    place[single] = free - symbol[first[single]]
+    del free, single, used, first, children
+    slot = np.zeros(nodes, dtype=np.int32)
     slot[1:] = place[parent[1:]] + symbol[1:]
     size = int(max(slot.max(), place.max(initial=0))) + 257
     base, check, key = (np.full(size, fill, dtype=np.int32) for fill in (0, -1, -1))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,11 +29,10 @@ from ridelake.sources.tables import read_table
 
 SLICE_BITS = 22  # buckets are added up in slices of this many
 MOST_SLICES = 512  # a quarter of a gigabyte of marks; beyond it buckets are shared by more phrases
-WORD_BYTES = 6  # of a usual word with what follows it, to choose the number of buckets
-TRIE_BYTES = 16 << 20  # of phrases in one trie; the arrays take up to 13 times as much
-BLOCK = 4 << 20
+BYTES_PER_BUCKET = 3  # of text, so that there are more buckets than words
+TRIE_BYTES = 6 << 20  # of phrases in one trie; its arrays take up to 14 times as much
 SALTS = 64
-_HELD = 4 << 20
+_HELD = 1 << 20
 _AFTER_LANGUAGE = b"\xff"  # a byte that no text holds
 _SPACE, _BREAK = 32, 10
 
@@ -83,10 +83,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Pieces, list[st
     for batch in batches:
         kinds = pc.dictionary_encode(batch.column("lang"))
         names, number = kinds.dictionary.to_pylist(), kinds.indices.to_numpy()
-        for first, last, data, offsets in text_blocks(batch.column("text"), BLOCK):
+        for first, last, data, offsets in text_blocks(batch.column("text")):
             pieces = Pieces.of(data, offsets)
             if len(pieces.text):
                 yield pieces, names, number[first:last]
+        pa.default_memory_pool().release_unused()
 
 
 def _salts(names: list[str]) -> np.ndarray:
@@ -94,7 +95,7 @@ def _salts(names: list[str]) -> np.ndarray:
 
 
 def _bucket(hashes: np.ndarray, slices: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)) * np.uint64(slices << SLICE_BITS) >> np.uint64(32)
+    return ((hashes >> np.uint64(32)) * np.uint64(slices << SLICE_BITS) >> np.uint64(32)).astype(np.uint32)
 
 
 def _fill_buckets(slices: int, longest: int, support: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +105,8 @@ def _fill_buckets(slices: int, longest: int, support: int, batches: Iterator[pa.
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         bucket, times = np.unique(np.concatenate(held), return_counts=True)
         times = np.minimum(times, support).astype(kind)
-        cuts = np.searchsorted(bucket, np.arange(slices + 1, dtype=np.uint64) << np.uint64(SLICE_BITS)).tolist()
-        low = (bucket & np.uint64((1 << SLICE_BITS) - 1)).astype("<u4")
+        cuts = np.searchsorted(bucket, np.arange(slices + 1) << SLICE_BITS).tolist()
+        low = (bucket & np.uint32((1 << SLICE_BITS) - 1)).astype("<u4")
         rows = [(s, low[a:b].tobytes(), times[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], names=["slice", "bucket", "times"])
 
@@ -149,7 +150,7 @@ def _list_candidates(marks, slices: int, longest: int, batches: Iterator[pa.Reco
         frequent, found = np.zeros(0, dtype=bool), []
         for k, (hashes, whole) in enumerate(pieces.phrases(longest, _salts(names)[number]), 1):
             bucket = _bucket(hashes, slices)
-            may = whole & (marks[bucket >> np.uint64(3)] >> (np.uint8(7) - (bucket & np.uint64(7)).astype(np.uint8)) & 1 > 0)
+            may = whole & (marks[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0)
             if k > 1:
                 may &= frequent[:-1] & frequent[1:]
             at = np.flatnonzero(may)
@@ -220,6 +221,18 @@ def _count_phrases(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some])], names=["id", "a"])
 
 
+@contextmanager
+def _short_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python workers a thousand rows at a time, so that these hold little text at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def count_frequent_phrases(docs: DataFrame, longest: int = 3, support: int = 10) -> tuple[DataFrame, DataFrame]:
     """Count phrases of up to ``longest`` words in ``docs (lang, text)``.
 
@@ -227,10 +240,15 @@ def count_frequent_phrases(docs: DataFrame, longest: int = 3, support: int = 10)
     words included, and ``(lang, n)``, the words of each language.  See ``mine_phrases`` for
     what a word and a phrase are.
     """
+    with _short_batches(docs.sparkSession):
+        return _count_frequent(docs, longest, support)
+
+
+def _count_frequent(docs: DataFrame, longest: int, support: int) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = min(MOST_SLICES, 1 + size // WORD_BYTES >> SLICE_BITS) or 1
+    slices = min(MOST_SLICES, 1 + size // BYTES_PER_BUCKET >> SLICE_BITS) or 1
     totals = docs.mapInArrow(lambda b: _fill_buckets(slices, longest, support, b), "slice int, bucket binary, times binary")
     filled = totals.repartition("slice").sortWithinPartitions("slice").mapInArrow(lambda b: _mark_buckets(support, b), "slice int, marks binary")
     marks = np.zeros(slices << SLICE_BITS - 3, dtype=np.uint8)
