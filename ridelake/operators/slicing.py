@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.columns import hour_text, trip_date
+from ridelake.operators.joins import join_bounded
 from ridelake.schema import SOURCE_COLUMNS, TRIP_COLUMNS, conform_to_source
 
 
@@ -95,6 +96,28 @@ def cap_per_day(
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def cap_days(df: DataFrame, caps: DataFrame, salt_buckets: int = CAP_SALT_BUCKETS) -> DataFrame:
+    """Keep each day's earliest rows, as many as ``caps (date, cap)`` allows; other days are left out.
+
+    ``df`` must carry ``date`` and is read twice, however many caps there are.  The first
+    pass counts rows per minute and finds the minute in which each day reaches its cap; the
+    second keeps the rows up to there.  Only rows of that minute are ranked, first in
+    ``salt_buckets`` parts, so that no task sorts a crowded minute alone.
+    """
+    minute = F.hour("start_time") * 60 + F.minute("start_time")
+    counts = join_bounded(df.groupBy("date", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n")), caps, "date")
+    before = F.sum("n").over(Window.partitionBy("date").orderBy("minute")) - F.col("n")
+    reached = counts.withColumn("before", before).where("before < cap AND before + n >= cap")
+    cuts = caps.select("date").join(reached.select("date", F.col("minute").alias("_cut"), (F.col("cap") - F.col("before")).alias("_more")), "date", "left")
+    kept = join_bounded(df, cuts.checkpoint(), "date").where(F.col("_cut").isNull() | (minute <= F.col("_cut"))).checkpoint()
+    last = F.col("_cut").isNotNull() & (minute == F.col("_cut"))
+    crowded = kept.where(last).withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
+    for group in (["date", "_salt"], ["date"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*cap_order()))
+        crowded = crowded.withColumn("_place", place).where(F.col("_place") <= F.col("_more"))
+    return kept.where(~last).unionByName(crowded.drop("_salt", "_place")).select(*df.columns)
+
+
 def capped_day_slices(trips: DataFrame, n: int = 1000) -> DataFrame:
     """Every day of ``trips`` capped at its ``n`` earliest rows, with ``date`` and ``hour``."""
     return cap_per_day(with_partition_columns(trips), n).select(*TRIP_COLUMNS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.conf import DEFAULT_LAG_DAYS
-from ridelake.operators.slicing import cap_per_day, days_filter, with_partition_columns
+from ridelake.operators.slicing import cap_days, cap_per_day, days_filter, with_partition_columns
 from ridelake.plans import runlog
 from ridelake.schema import TRIP_SCHEMA
 from ridelake.sources import fs
@@ -101,25 +101,17 @@ def backfill_from_run_log(
     """Replay the run log: load every planned day with the cap of the run that day follows.
 
     Runs with invalid settings are quarantined under ``<root>/_rejected_runs``
-    with their reason.  Days are grouped by cap so each group is capped with a
-    fixed limit, which keeps Spark's per-partition window limit in play.  Returns
-    the lake rows of all planned days.
+    with their reason.  The source is read twice, however many caps the log holds.
+    Returns the lake rows of all planned days.
     """
     resolved = runlog.resolve_load_runs(runs, lag_days)
     resolved.where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/_rejected_runs")
     plan = runlog.load_plan_latest_run(runs, lag_days).select("target_date", "row_limit").collect()
     if not plan:
         return spark.createDataFrame([], TRIP_SCHEMA)
-    by_cap: dict[int, list[dt.date]] = {}
-    for r in plan:
-        by_cap.setdefault(int(r["row_limit"]), []).append(r["target_date"])
-    parts = []
-    for cap, days in sorted(by_cap.items()):
-        day_rows = with_partition_columns(trips.where(days_filter(days)))
-        parts.append(cap_per_day(day_rows, cap))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    caps = spark.createDataFrame([(r["target_date"], int(r["row_limit"])) for r in plan], "date date, cap long")
+    planned = trips.where(days_filter([r["target_date"] for r in plan]))
+    rows = cap_days(with_partition_columns(planned), caps)
     replace_days(spark, rows, root)
     return read_lake_days(spark, root, [r["target_date"] for r in plan])
 
@@ -219,16 +211,6 @@ FROM trips t, d WHERE CAST(t.start_time AS DATE) = d.day
 """
 
 
-def run_lagged_incremental_load(
-    spark: SparkSession, tables_dir: str, lag_days: int = DEFAULT_LAG_DAYS, cap: int | None = None
-) -> DataFrame:
-    """Load every source day through the lagged schedule: run dates from first day + lag to last day + lag."""
-    trips = read_trips(spark, tables_dir)
-    lo, hi = source_day_span(trips)
-    lag = dt.timedelta(days=lag_days)
-    return lagged_incremental_load(spark, trips, lo + lag, hi + lag, new_folder(spark, "lake"), lag_days, cap)
-
-
 ALL_DAYS_LOADED_SQL = """
 SELECT *, CAST(start_time AS DATE) AS date, lpad(CAST(hour(start_time) AS VARCHAR), 2, '0') AS hour
 FROM trips WHERE start_time IS NOT NULL

@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from ridelake.schema import TRIP_SCHEMA
 from ridelake.sources import fs
 
-# The lake's day directories below its root; one path per day keeps listings short.
-PARTITION_GLOB = "/date=*"
+# The lake's day and hour directories below its root.
+DAY_GLOB = "/date=*"
+HOUR_GLOB = "/date=*/hour=*"
 
 
 class CatalogError(RuntimeError):
@@ -71,8 +72,16 @@ def _schema_matches(spark: SparkSession, name: str) -> bool:
 
 
 def _data_location(spark: SparkSession, root: str) -> str:
-    """The lake's day directories, or its root while it has none."""
-    return root + PARTITION_GLOB if fs.glob(spark, root + PARTITION_GLOB) else root
+    """Where the table finds the lake's partitions.
+
+    Naming the day directories keeps listings short, but Spark takes a file beside the hour
+    directories for one of another partitioning.  Where one lies there, the location names
+    the hour directories.  A lake without days is named by its root.
+    """
+    inside = [path.rsplit("/", 1)[1] for path in fs.glob(spark, f"{root}{DAY_GLOB}/*")]
+    if any(not name.startswith(("hour=", ".", "_")) for name in inside):
+        return root + HOUR_GLOB
+    return root + DAY_GLOB if inside else root
 
 
 def _create(spark: SparkSession, name: str, root: str) -> None:
@@ -80,7 +89,7 @@ def _create(spark: SparkSession, name: str, root: str) -> None:
 
     Spark applies a file name filter only where it finds the partitions in the
     directories itself, so the catalog is told not to keep a list of them.  The location
-    names the day directories, as files outside them would stop that search.
+    names directories below the root, as files outside them would stop that search.
     """
     location = _data_location(spark, root)
     base = "" if location == root else f", basePath {_sql_text(root)}"
@@ -163,6 +172,6 @@ def summary(rows: DataFrame, name: str, action: str, num_bytes: int) -> DataFram
 
 def table_stats(spark: SparkSession, name: str) -> DataFrame:
     """The table's name, the rows readable through it and the bytes of its Parquet data files."""
-    location = table_location(spark, name).removesuffix(PARTITION_GLOB)
+    location = table_location(spark, name).split(DAY_GLOB)[0]
     stats = summary(spark.table(name), name, "", parquet_bytes(spark, location))
     return stats.select("table_name", "num_rows", "num_bytes")

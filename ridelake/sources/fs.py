@@ -1,12 +1,15 @@
 """Path listing through the cluster's Hadoop file system.
 
-Only metadata is read here: which partition directories exist.  The listing runs
-on the driver, the way Spark's own file index lists a table, and is bounded by the
+Only metadata is read here: which partition directories exist, and small files that
+describe a lake.  The listing runs on the driver, the way Spark's own file index lists a table, and is bounded by the
 number of directories asked for.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +36,37 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme and authority included), without a trailing slash."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small text file in place whole, or return False if ``path`` exists.
+
+    The text is written under a hidden name first; renaming it never replaces a file.
+    """
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    folder, name = path.rsplit("/", 1)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(draft, target, no_options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise error
+    return True

@@ -71,6 +71,19 @@ def test_every_damage_is_reported_with_its_file(spark, nine, workdir):
     assert not spark.catalog.tableExists(name)
 
 
+@pytest.mark.parametrize("place", ["", "/date=2024-01-31", "/date=2024-01-31/hour=07"])
+def test_strays_stop_neither_registration_nor_queries(spark, nine, workdir, place):
+    loads.lagged_incremental_load(spark, nine, "2024-08-18", "2024-09-16", workdir)
+    for stray in ("notes.txt", "DONE", "part-00000.parquet.bak"):
+        _write_text(spark, f"{workdir}{place}/{stray}", "checked by hand")
+    name = _name()
+    rows = read_lake(spark, workdir).count()
+    assert lakeops.register_lake_table(spark, name, workdir).first()["num_rows"] == rows
+    counts = {r["date"]: r["trip_rows"] for r in lakeops.registered_day_counts(spark, name, workdir).collect()}
+    assert counts == {r["date"]: r["count"] for r in read_lake(spark, workdir).groupBy("date").count().collect()}
+    assert catalog.table_stats(spark, name).first()["num_rows"] == rows
+
+
 def test_register_create_then_update_sees_new_and_replaced_days(spark, nine, workdir):
     name = _name()
     loads.ingest_day(spark, nine, "2024-01-31", workdir)

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.slicing import cap_days, with_partition_columns
 from ridelake.plans import feed, lakeops, loads
 from ridelake.schema import TRIP_COLUMNS
 from ridelake.sources.lake import read_lake, read_lake_days
@@ -242,6 +244,20 @@ def test_salted_cap_equals_direct_cap(spark, sf001):
     )
 
 
+def test_counted_caps_equal_ranking(spark, sf001, nine):
+    """Every day has its own cap; one more day has all its rows in one minute."""
+    crowded = spark.range(900).select(
+        F.col("id").cast("string").alias("trip_id"), F.expr("timestamp_ntz'2030-01-01 08:00:00' + make_dt_interval(0, 0, 0, id % 3)").alias("start_time")
+    )
+    trips = with_partition_columns(spark.read.parquet(f"{sf001}/trips.parquet")).unionByName(with_partition_columns(crowded))
+    caps = trips.select("date").distinct().where("day(date) != 7").select("date", (F.dayofyear("date") % 9 + F.year("date") % 2000 % 30 * 10).cast("long").alias("cap"))
+    caps = caps.where("cap > 0").checkpoint()
+    order = Window.partitionBy("date").orderBy("start_time", F.asc_nulls_first("trip_id"))
+    plain = trips.join(caps, "date").withColumn("rn", F.row_number().over(order)).where("rn <= cap")
+    key = ["date", "start_time", "trip_id"]  # rows that tie in all of these may be kept either way
+    assert canonical(cap_days(trips, caps).select(key).collect()) == canonical(plain.select(key).collect())
+
+
 def test_resumable_load_keeps_what_a_plain_load_keeps(spark, nine, workdir):
     for root, load in ((f"{workdir}/a", loads.lagged_incremental_load), (f"{workdir}/b", loads.resumable_range_load)):
         loads.ingest_day(spark, nine, "2024-01-31", root)
