@@ -1,145 +1,153 @@
-"""Toxicity from two class-conditional language models that share their back-off counts.
-
-Each class of labelled documents has a Kneser-Ney model that spells out words: the next
-letter is predicted from all letters of the word before it.  Counts are of documents,
-not of repetitions.  Where one class has seen little after a beginning, its estimate
-falls back on the counts of both classes, so a rare expression says nothing for or
-against a text.  A word's weight is the difference of its log-likelihoods in the two
-models.  A document is judged by the mean weight of its words and by its most toxic
-word; a logistic curve fitted on labelled documents that the models have not seen turns
-the two into a score.
+"""Toxicity from class-conditional language models that share their back-off counts.
+
+Each class of labelled documents has two Kneser-Ney models.  One weighs words by how many
+different words they follow, the other predicts a word from the one before it.  Both fall
+back on the same counts over both classes, so a rare expression says nothing for or against
+a text.  The discount is one: a sequence that a class has in a single document leaves all its
+weight to the back-off.  The models therefore need no entry for it, and nothing else is left
+out, however large the corpus.  Counts are of documents, not of repetitions.
+
+The log-likelihood ratio of a text is a sum of entries for words, for words as context and
+for pairs.  They are looked up in tables of bounded size, one after another, whose sums add
+up.  A document is judged by this ratio per word and by how much of it comes from words and
+pairs that are toxic by themselves, also per word; a logistic curve fitted on labelled
+documents that the models have not seen turns the two into a score.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.storage import other_fields, stored
-from ridelake.llm.words import Words, mix, split_words, text_blocks
+from ridelake.llm.storage import stored
+from ridelake.llm.words import LOWER, Words, mix, split_words, text_blocks
 from ridelake.operators.joins import join_bounded
 from ridelake.sources.tables import read_table
 
-LETTERS = 8  # bytes of a word that are predicted one by one; what follows counts as one last letter
-DISCOUNT = 0.9
-MODEL_NODES = 1_000_000
+TABLE_ENTRIES = 8_000_000  # of the models in one broadcast, at twelve bytes each
 CALIBRATION_ROWS = 50_000
 COUNTED_BYTES = 2 << 20  # texts are counted together in blocks of this size, which saves rows
-_ROOT = 0
+TOXIC_WEIGHT = 2.0  # from which a word or a pair counts as toxic by itself
+EVIDENCE = ["balance", "toxic"]
+_ANY = 0xFFFFFFFF  # in place of a word: whatever comes before or after
+_START = 0
+_PLAIN = LOWER.copy()  # lower case, with ASCII punctuation as white space
+_PLAIN[[c for c in range(33, 127) if not chr(c).isalnum()]] = 32
 
 
-def _beginnings(words: Words, which: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For 1, 2, ... letters: ``(positions in which, hash of the beginning, hash of the one before)``."""
-    part = Words(words.data, words.offsets, words.starts[which], words.ends[which], words.first_word, words.sums)
-    lengths = part.ends - part.starts
-    before = np.full(len(which), _ROOT, dtype=np.uint64)
-    for n in range(1, LETTERS + 1):
-        at = np.flatnonzero(lengths >= n)
-        now = part.prefix_hashes(n)
-        yield at, now[at], before[at]
-        before = np.where(lengths >= n, now, before)
-    yield np.arange(len(which)), mix(part.hashes() + np.uint64(1)), before
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word, and of each word with the one before it in its text."""
+    word = np.clip(words.hashes() >> np.uint64(32), 1, _ANY - 1)
+    before = np.empty_like(word)
+    before[1:] = word[:-1]
+    first = words.first_word[:-1]
+    before[first[first < len(word)]] = _START
+    return word, before << np.uint64(32) | word
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of texts: documents of each class that hold a word with each beginning."""
+    """Per block of texts: documents of each class that hold a pair of words."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
         for first, last, data, offsets in text_blocks(batch.column("text"), COUNTED_BYTES):
-            words = split_words(data, offsets)
+            words = split_words(_PLAIN[data], offsets, lower=False)
             if not len(words.starts):
                 continue
-            hashes, text = words.hashes(), words.word_text()
-            _, once = np.unique(hashes + mix(text.astype(np.uint64)), return_index=True)
-            _, which, inverse = np.unique(hashes[once], return_index=True, return_inverse=True)
+            _, pair = _pairs(words)
+            text = words.word_text()
+            _, once = np.unique(mix(pair) + mix(text.astype(np.uint64)), return_index=True)
+            pair, inverse = np.unique(pair[once], return_inverse=True)
             is_toxic = toxic[first:last][text[once]]
-            counts = np.stack([np.bincount(inverse, weights=w, minlength=len(which)) for w in (is_toxic, 1 - is_toxic)])
-            for at, node, parent in _beginnings(words, once[which]):
-                if len(at):
-                    node, pick, inverse = np.unique(node, return_index=True, return_inverse=True)
-                    sums = [np.bincount(inverse, weights=c[at]).astype(np.int64) for c in counts]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(node.view(np.int64)), pa.array(parent[pick].view(np.int64)), *map(pa.array, sums)],
-                        names=["node", "parent", "toxic", "ordinary"],
-                    )
-
-
-def word_weights(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the two models to ``labelled (text, toxic)``.
-
-    Returns sorted hashes of word beginnings and, for each, the log-likelihood of the
-    beginning in the toxic model less that in the ordinary one.  The counts cover every
-    row; beginnings so rare that more than ``MODEL_NODES`` would be at least as frequent
-    are left to the shared counts, which bounds what is sent to the tasks.
+            sums = [np.bincount(inverse, weights=w).astype(np.int64) for w in (is_toxic, 1 - is_toxic)]
+            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), *map(pa.array, sums)], names=["pair", "t", "o"])
+
+
+def fit_models(labelled: DataFrame) -> DataFrame:
+    """Fit both models to ``labelled (text, toxic)``, toxic being 1 or 0.
+
+    Returns ``(entry, weight)``: what a word, a context or a pair of words adds to the
+    log-likelihood ratio of a text beyond a word that neither class knows.
     """
-    counts = stored(
-        labelled.mapInArrow(_count, "node long, parent long, toxic long, ordinary long")
-        .groupBy("node", "parent").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
-        "word-beginnings",
+    pairs = stored(
+        labelled.mapInArrow(_count, "pair long, t long, o long").groupBy("pair").agg(F.sum("t").cast("int").alias("t"), F.sum("o").cast("int").alias("o")),
+        "word-pairs",
     )
-    mass = counts.agg(F.sum(F.col("toxic") + F.col("ordinary"))).first()[0] or 0
-    kinds = counts.groupBy(F.col("parent").alias("node")).agg(
-        F.count_if(F.col("toxic") > 0).alias("toxic_kinds"), F.count_if(F.col("ordinary") > 0).alias("ordinary_kinds")
+    before, word = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(F.lit(_ANY))
+    kinds = [F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in "to"]
+    contexts = pairs.groupBy(before.alias("before")).agg(
+        F.sum("t").alias("all_t"), F.sum("o").alias("all_o"), *kinds, F.count(F.lit(1)).alias("follow")
+    ).withColumns({f"pass_{c}": F.when(F.col(f"all_{c}") > 0, F.col(f"kinds_{c}") / F.col(f"all_{c}")).otherwise(1.0) for c in "to"})
+    words = stored(pairs.groupBy(word.alias("word")).agg(*kinds, F.count(F.lit(1)).alias("kinds")), "words")
+    all_ = words.agg(*(F.sum(f"kinds_{c}").alias(f"all_{c}") for c in "to"), *(F.count_if(F.col(f"kinds_{c}") > 0).alias(c) for c in "to"), F.sum("kinds").alias("all")).first()
+    if not all_["all_t"] or not all_["all_o"]:
+        return labelled.sparkSession.createDataFrame([], "entry long, weight float")
+    shared = F.col("kinds") / all_["all"]
+    words = words.withColumn("shared", shared).withColumns({f"p_{c}": (F.greatest(F.col(f"kinds_{c}") - 1, F.lit(0)) + all_[c] * shared) / all_[f"all_{c}"] for c in "to"})
+    unknown = float(np.log(all_["t"] / all_["all_t"]) - np.log(all_["o"] / all_["all_o"]))
+
+    both = (F.greatest(F.col("t") + F.col("o") - 1, F.lit(0)) + F.col("follow") * F.col("shared")) / (F.col("all_t") + F.col("all_o"))
+
+    def gain(c: str) -> Column:
+        """How much likelier the class makes a pair than the shared counts that it falls back on."""
+        return F.log(1 + F.greatest(F.col(c) - 1, F.lit(0)) / F.greatest(F.col(f"kinds_{c}"), F.lit(1)) / both)
+
+    known = pairs.where("t > 1 OR o > 1").withColumns({"before": before, "word": word}).join(contexts, "before").join(words.select("word", "shared"), "word")
+    entries = (
+        known.select(F.col("pair").alias("entry"), (gain("t") - gain("o")).alias("weight"))
+        .unionByName(contexts.select(F.shiftleft("before", 32).bitwiseOR(F.lit(_ANY)).alias("entry"), F.log(F.col("pass_t") / F.col("pass_o")).alias("weight")))
+        .unionByName(words.where("kinds_t > 1 OR kinds_o > 1").select(
+            (F.col("word").bitwiseOR(F.lit(-1 << 32))).alias("entry"), (F.log(F.col("p_t") / F.col("p_o")) - unknown).alias("weight")))
     )
-    frequent = counts.where(F.col("toxic") + F.col("ordinary") >= max(3, math.ceil(mass / MODEL_NODES)))
-    table = frequent.join(kinds, "node", "left").fillna(0).toArrow()
-    node, parent, *rest = (table[c].to_numpy() for c in ("node", "parent", "toxic", "ordinary", "toxic_kinds", "ordinary_kinds"))
-    if not len(node):
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.float32)
-    order = np.argsort(node.view(np.uint64))
-    node, parent = node.view(np.uint64)[order], parent.view(np.uint64)[order]
-    seen, follow = np.array([r[order] for r in rest[:2]], float), np.array([r[order] for r in rest[2:]], float)
-    at = np.searchsorted(node, parent)
-    at[at == len(node)] = 0
-    top = node[at] != parent  # a first letter
-    roots = seen[:, top].sum(axis=1, keepdims=True)
-    before = np.where(top, roots, seen[:, at])
-    kinds_before = np.where(top, top.sum(), follow[:, at])
-    shared = seen.sum(axis=0) / before.sum(axis=0)
-    own = np.maximum(seen - DISCOUNT, 0) + DISCOUNT * np.maximum(kinds_before, 1) * shared
-    likely = np.where(before > 0, own / np.maximum(before, 1), shared)
-    step = np.log(likely[0] / likely[1])
-    weight, above = step.copy(), np.where(top, -1, at)
-    for _ in range(LETTERS):  # add the steps of all shorter beginnings
-        weight += np.where(above >= 0, step[above], 0)
-        above = np.where(above >= 0, np.where(top[above], -1, at[above]), -1)
-    return node, weight.astype(np.float32)
-
-
-def _weigh(words: Words, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weight of each word: that of its longest known beginning."""
-    _, which, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    found = np.zeros(len(which), dtype=np.float32)
-    if len(nodes):
-        for at, node, _ in _beginnings(words, which):
-            place = np.searchsorted(nodes, node)
-            place[place == len(nodes)] = 0
-            known = nodes[place] == node
-            found[at[known]] = weights[place[known]]
-    return found[inverse]
-
-
-def _judge(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    nodes, weights = model.value
+    return stored(entries.where("weight != 0").select("entry", F.col("weight").cast("float")), "toxicity-models")
+
+
+def _weigh(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the entries of one table add to each text: to its log-likelihood ratio, and to what is toxic by itself."""
+    entries, weights = shared.value
+
+    def look_up(keys: np.ndarray) -> np.ndarray:
+        keys, inverse = np.unique(keys, return_inverse=True)
+        place = np.minimum(np.searchsorted(entries, keys), len(entries) - 1)
+        return np.where(entries[place] == keys, weights[place], 0)[inverse]
+
     for batch in batches:
-        rest = batch.drop_columns(["text"])
         for first, last, data, offsets in text_blocks(batch.column("text")):
-            words = split_words(data, offsets)
-            weight = np.append(_weigh(words, nodes, weights), 0.0)
-            start, end = words.first_word[:-1], words.first_word[1:]
-            overall = np.where(end > start, np.add.reduceat(weight, start) / np.maximum(end - start, 1), 0.0)
-            strongest = np.where(end > start, np.maximum.reduceat(weight, start), 0.0)
+            words = split_words(_PLAIN[data], offsets, lower=False)
+            start, size = words.first_word[:-1], np.diff(words.first_word)
+            found = [np.zeros(len(size))] * 2
+            if len(words.starts):
+                word, pair = _pairs(words)
+                alone, paired = look_up(word | np.uint64(_ANY << 32)), look_up(pair)
+                weights_of = alone + paired + look_up(pair | np.uint64(_ANY)), sum(np.maximum(w - TOXIC_WEIGHT, 0) for w in (alone, paired))
+                found = [np.where(size > 0, np.add.reduceat(np.append(w, 0), start), 0) for w in weights_of]
             yield pa.RecordBatch.from_arrays(
-                [*(c[first:last] for c in rest.columns), pa.array(overall), pa.array(strongest)],
-                names=[*rest.schema.names, "overall", "strongest"],
+                [batch.column("text_key")[first:last], pa.array(size), *(pa.array(f.astype(np.float64)) for f in found)],
+                names=["text_key", "words", *EVIDENCE],
             )
 
 
+def _evidence(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(text_key, balance, toxic)`` for each distinct text of ``docs (text_key, text)``; null without words."""
+    spark, tables = docs.sparkSession, max(1, -(-entries.count() // TABLE_ENTRIES))
+    every = None
+    for table in range(tables):
+        held = entries.where(F.pmod(F.xxhash64("entry"), F.lit(tables)) == table).toArrow()
+        keys, weights = held["entry"].to_numpy().view(np.uint64), held["weight"].to_numpy()
+        order = np.argsort(keys)
+        keys, weights = (keys[order], weights[order]) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1, np.float32))
+        shared = spark.sparkContext.broadcast((keys, weights))
+        said = docs.mapInArrow(lambda b, shared=shared: _weigh(shared, b), "text_key long, words long, balance double, toxic double")
+        said = stored(said.groupBy("text_key").agg(*(F.first(c).alias(c) for c in said.columns[1:])), "toxicity-evidence")
+        shared.destroy()
+        every = said if every is None else every.unionByName(said)
+    balance, toxic = (F.sum(c) / F.nullif(F.max("words"), F.lit(0)) for c in EVIDENCE)
+    return every.groupBy("text_key").agg(balance.alias("balance"), F.log(toxic + 0.001).alias("toxic"))
+
+
 def _fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
     """Logistic regression by Newton's method; the last coefficient is the constant."""
     x = np.column_stack((x, np.ones(len(x))))
@@ -158,31 +166,30 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels (doc_id, toxic)`` marks some documents of ``docs`` with 1 or 0; other rows of
     ``docs`` are only scored.  All other columns of ``docs`` are returned unchanged, one row
-    per row, and only the text decides the score.  A null text counts as an empty one,
-    which scores low; null labels and repeated ones are left out.  Without labels of both
+    per row, and only the text decides the score.  A text that is null or
+    has no words scores 0; null labels and repeated ones are left out.  Without labels of both
     classes every score is 0.
     """
-    docs = docs.drop("score", "predicted", "overall", "strongest")
+    docs = docs.drop("score", "predicted")
+    text = F.coalesce("text", F.lit(""))
     labels = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
         .where("toxic = most").select("doc_id", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
     )
     fitted = join_bounded(docs.select("doc_id", "text"), labels.where("NOT held").select("doc_id", "toxic"), "doc_id")
-    model = docs.sparkSession.sparkContext.broadcast(word_weights(fitted.select("text", "toxic")))
-    fields = other_fields(docs, "text")
-    judged = stored(
-        docs.mapInArrow(lambda batches: _judge(model, batches), ", ".join([*fields, "overall double", "strongest double"])),
-        "toxicity-evidence",
-    )
+    texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
+    evidence = stored(_evidence(texts, fit_models(fitted.select("text", "toxic"))), "text-evidence")
+    held = join_bounded(docs.select("doc_id", F.xxhash64(text).alias("text_key")), labels.where("held").select("doc_id", F.col("toxic").alias("label")), "doc_id")
     known = (
-        judged.select("doc_id", "overall", "strongest").join(labels.where("held"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "strongest").limit(CALIBRATION_ROWS).toPandas()
+        join_bounded(held, evidence, "text_key").select(*EVIDENCE, "label").dropna()
+        .orderBy(F.xxhash64(*EVIDENCE), "label").limit(CALIBRATION_ROWS).toPandas()
     )
     score = F.lit(0.0)
-    if known.toxic.nunique() == 2:
-        a, b, c = map(float, _fit_curve(known[["overall", "strongest"]].to_numpy(), known.toxic.to_numpy(dtype=float)))
-        score = 1 / (1 + F.exp(-(a * F.col("overall") + b * F.col("strongest") + c)))
-    return judged.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("overall", "strongest")
+    if known.label.nunique() == 2:
+        *slopes, constant = map(float, _fit_curve(known[EVIDENCE].to_numpy(), known.label.to_numpy(dtype=float)))
+        score = F.coalesce(1 / (1 + F.exp(-sum((F.col(c) * slope for c, slope in zip(EVIDENCE, slopes)), F.lit(constant)))), F.lit(0.0))
+    scores = stored(evidence.select(F.col("text_key").alias("of_text"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")), "text-scores")
+    return join_bounded(docs, scores, F.xxhash64(text) == scores["of_text"]).drop(scores["of_text"]).drop("text")
 
 
 def training_fold(doc_id: str = "doc_id") -> F.Column:
