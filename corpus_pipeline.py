@@ -6,6 +6,8 @@ and returns documents with the same columns; the last returns packed pieces.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,23 @@ def _short_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
+def _free_driver_memory(spark: SparkSession) -> None:
+    """Let the driver drop what finished jobs left behind: their plans and broadcast tables.
+
+    Python keeps plans alive in the driver's JVM until it collects its own garbage.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents whose text is scored as toxic; models are trained on the ``labels`` table."""
     _short_batches(spark)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     scored = score_toxicity(keyed, read_table(spark, tables_dir, "labels"))
     rejected = stored(scored.where("predicted = 1").select("text_key").distinct(), "toxic-texts")
+    del scored
+    _free_driver_memory(spark)
     return join_bounded(docs, rejected, F.xxhash64(docs["text"]) == rejected["text_key"], "left_anti")
 
 
@@ -50,6 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
         .select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("group_id")).distinct(),
         "duplicate-groups",
     )
+    _free_driver_memory(spark)
     rows = docs.select("doc_id", text_key).groupBy("doc_id", "text_key").count()
     rows = stored(join_bounded(rows, groups, "text_key", "left"), "grouped-rows")
     first = rows.where("group_id IS NOT NULL").groupBy("group_id").agg(
