@@ -30,7 +30,7 @@ from ridelake.sources.tables import read_table
 
 TABLE_ENTRIES = 8_000_000  # of the models in one broadcast, at twelve bytes each
 CALIBRATION_ROWS = 50_000
-COUNTED_BYTES = 2 << 20  # texts are counted together in blocks of this size, which saves rows
+COUNTED_BYTES = 1 << 20  # texts are counted together in blocks of this size, which saves rows
 TOXIC_WEIGHT = 2.0  # from which a word or a pair counts as toxic by itself
 EVIDENCE = ["balance", "toxic"]
 _ANY = 0xFFFFFFFF  # in place of a word: whatever comes before or after
@@ -64,6 +64,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_toxic = toxic[first:last][text[once]]
             sums = [np.bincount(inverse, weights=w).astype(np.int64) for w in (is_toxic, 1 - is_toxic)]
             yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), *map(pa.array, sums)], names=["pair", "t", "o"])
+        pa.default_memory_pool().release_unused()
 
 
 def fit_models(labelled: DataFrame) -> DataFrame:
@@ -128,6 +129,7 @@ def _weigh(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 [batch.column("text_key")[first:last], pa.array(size), *(pa.array(f.astype(np.float64)) for f in found)],
                 names=["text_key", "words", *EVIDENCE],
             )
+        pa.default_memory_pool().release_unused()
 
 
 def _evidence(docs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -140,6 +142,8 @@ def _evidence(docs: DataFrame, entries: DataFrame) -> DataFrame:
         order = np.argsort(keys)
         keys, weights = (keys[order], weights[order]) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1, np.float32))
         shared = spark.sparkContext.broadcast((keys, weights))
+        del held, keys, weights, order
+        pa.default_memory_pool().release_unused()
         said = docs.mapInArrow(lambda b, shared=shared: _weigh(shared, b), "text_key long, words long, balance double, toxic double")
         said = stored(said.groupBy("text_key").agg(*(F.first(c).alias(c) for c in said.columns[1:])), "toxicity-evidence")
         shared.destroy()
