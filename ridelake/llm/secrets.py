@@ -55,31 +55,51 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
-def is_key(data: bytes) -> bool:
-    """Whether ``data`` encodes a cryptographic key: an ASN.1 key structure or length-prefixed SSH fields."""
-    if data.startswith(b"openssh-key-v1\0"):
-        data = data[15:]
-    if data[:3] == b"\0\0\0":
-        fields, at = [], 0
-        while at + 4 <= len(data) and len(fields) < 3:
+def key_size(data: bytes) -> int:
+    """How many of the first bytes of ``data`` encode a cryptographic key, or 0 where they hold none.
+
+    A key is an ASN.1 key structure or length-prefixed SSH fields; what follows it is not looked at.
+    """
+    start = 15 if data.startswith(b"openssh-key-v1\0") else 0
+    if data[start : start + 3] == b"\0\0\0":
+        fields, at = [], start
+        while at + 4 <= len(data):
             size = int.from_bytes(data[at : at + 4], "big")
             if at + 4 + size > len(data):
-                return False
+                break
             fields.append(data[at + 4 : at + 4 + size])
             at += 4 + size
-        return len(fields) >= 2 and re.fullmatch(rb"[a-z][a-z0-9@.-]{2,40}", fields[0]) is not None
-    outer = _elements(data)
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
-        return False
-    inner = _elements(outer[0][1])
+        return at if len(fields) >= 2 and re.fullmatch(rb"[a-z][a-z0-9@.-]{2,40}", fields[0]) else 0
+    if len(data) < 2 or data[0] != 0x30 or data[1] == 0x80:
+        return 0
+    wide = max(data[1] - 0x80, 0)
+    head = 2 + wide
+    size = head + (int.from_bytes(data[2:head], "big") if wide else data[1])
+    if wide > 4 or size > len(data):
+        return 0
+    inner = _elements(data[head:size])
     if not inner or len(inner) < 2:
-        return False
+        return 0
     tags = [tag for tag, _ in inner]
     if all(tag == 0x02 for tag in tags):  # numbers only: an RSA or DSA key
-        return max(len(value) for _, value in inner) >= 16
+        return size if max(len(value) for _, value in inner) >= 16 else 0
     algorithm = next((value for tag, value in inner if tag == 0x30), b"")
     named = bool(algorithm) and (_elements(algorithm) or [(0, b"")])[0][0] == 0x06
-    return named and tags[-1] in (0x03, 0x04, 0xA0, 0xA1) or tags[:2] == [0x02, 0x04]
+    return size if named and tags[-1] in (0x03, 0x04, 0xA0, 0xA1) or tags[:2] == [0x02, 0x04] else 0
+
+
+def _key_span(found: re.Match) -> tuple[int, int] | None:
+    """Where the key in a run of base64 lines lies; lines of text after it are not part of it."""
+    letters = -(-4 * key_size(_decoded(found[0])) // 3)
+    if not letters:
+        return None
+    for line in re.finditer(r"[A-Za-z0-9+/]+=*", found[0]):
+        width = len(line[0].rstrip("="))
+        if letters <= width:
+            end = line.end() if letters == width else line.start() + letters
+            return found.start(), found.start() + end
+        letters -= width
+    return found.span()
 
 
 def is_signed_token(header: str) -> bool:
@@ -109,11 +129,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     for m in LONG_HEX.finditer(text):
         found.append(("hex", *m.span()))
-        if m[0].startswith("30") and is_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
+        if m[0].startswith("30") and key_size(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
             found.append(("key", *m.span()))
     if "ey" in text:
         found += [("token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[1])]
-    found += [("key", *m.span()) for m in ENCODED_KEY.finditer(text) if is_key(_decoded(m[0]))]
+    found += [("key", *span) for m in ENCODED_KEY.finditer(text) if (span := _key_span(m))]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
