@@ -67,10 +67,11 @@ def approx_top_routes(trips: DataFrame, k: int = 10) -> DataFrame:
 def trip_sample_per_day(trips: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A Bernoulli sample of timed rows: each row kept with probability ``fraction``, by day.
 
-    ``trips`` is read from files: a hash of the seed, the file's name and the row's place
-    in it decides each row, so every day is sampled at the same rate and the same
-    files give the same rows however the scan is split.
+    ``trips`` is read from files: a hash of the seed, the file's name with its partition
+    folders and the row's place in it decides each row, so every day is sampled at the
+    same rate and the same files give the same rows however the scan is split.
     """
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    file = F.regexp_extract("_metadata.file_path", r"((?:[^/=]+=[^/]*/)*[^/]+)$", 1)
+    place = F.xxhash64(F.lit(seed), file, F.col("_metadata.row_index"))
     chosen = F.pmod(place, F.lit(1 << 32)) < int(fraction * (1 << 32))
     return trips.where(chosen & F.col("start_time").isNotNull()).select(*SOURCE_COLUMNS, trip_date().alias("date"))

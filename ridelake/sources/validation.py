@@ -15,24 +15,29 @@ declared schema would fail on them.  Checksum and hidden files (names starting
 with ``.`` or ``_``) are skipped by Spark's listing and never reported.
 
 The work is distributed: the listing is a ``binaryFile`` scan that reads no
-content; footers are read by ``mapInPandas`` tasks with pyarrow, each task
-opening only the footers of its own files; misplaced rows are counted by a
-Spark scan of the readable files that reads only ``start_time``.
+content; ``mapInPandas`` tasks open each file once.  Its footer gives the types, and
+the smallest and largest ``start_time`` of each row group, which prove in most files
+that every row is in its place.  Only row groups without that proof are read, and of
+those only ``start_time``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterator
 from urllib.parse import unquote
 from zoneinfo import ZoneInfo
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.functions.columns import hour_text
 from ridelake.schema import SOURCE_SCHEMA
 from ridelake.sources import fs
 
@@ -55,8 +60,6 @@ class LakeValidationError(RuntimeError):
 
 
 def _arrow_matches(arrow_type, declared: T.DataType) -> bool:
-    import pyarrow as pa
-
     if isinstance(declared, T.StringType):
         return pa.types.is_string(arrow_type) or pa.types.is_large_string(arrow_type)
     if isinstance(declared, T.LongType):
@@ -70,9 +73,6 @@ def _arrow_matches(arrow_type, declared: T.DataType) -> bool:
 
 def _open_file(path: str):
     """Open a data file; a file system that cannot be reached fails the job rather than the file."""
-    import pyarrow as pa
-    from pyarrow import fs as pafs
-
     if path.startswith("file:"):
         local = path[len("file:") :]
         while local.startswith("//"):
@@ -83,28 +83,61 @@ def _open_file(path: str):
     return filesystem.open_input_file(inner)
 
 
-def _check_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each Parquet file path, its footer findings, or kind ``ok``."""
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
+def _partition_hour(path: str) -> dt.datetime | None:
+    """The hour that a file's ``date=`` and ``hour=`` folders name, or None where no row could belong there."""
+    found = re.search(r"/date=(\d{4}-\d\d-\d\d)/hour=(\d\d)/[^/]*$", path, re.ASCII)
+    try:
+        return dt.datetime.fromisoformat(f"{found[1]}T{found[2]}") if found else None
+    except ValueError:
+        return None
+
+
+def count_misplaced(file: pq.ParquetFile, hour: dt.datetime | None) -> tuple[int, int]:
+    """Rows of ``file`` that start outside ``hour`` or have no start, and how many row groups had to be read for it."""
+    names = file.schema_arrow.names
+    if hour is None or "start_time" not in names:
+        return file.metadata.num_rows, 0
+    per_second = {"ms": 1000, "us": 1_000_000}[file.schema_arrow.field("start_time").type.unit]
+    first = int((hour - dt.datetime(1970, 1, 1)).total_seconds()) * per_second
+    end = first + 3600 * per_second
+    column = next(i for i in range(file.metadata.num_columns) if file.metadata.schema.column(i).path == "start_time")
+    misplaced = read = 0
+    for group in range(file.num_row_groups):
+        known = file.metadata.row_group(group).column(column).statistics
+        if known is not None and known.has_min_max and known.has_null_count and known.null_count == 0:
+            if first <= known.min_raw and known.max_raw < end:
+                continue
+        read += 1
+        starts = file.read_row_group(group, columns=["start_time"])["start_time"].cast(pa.int64())
+        inside = pc.and_(pc.greater_equal(starts, first), pc.less(starts, end))
+        misplaced += len(starts) - (pc.sum(inside).as_py() or 0)
+    return misplaced, read
+
+
+def _check_files(batches: Iterator[pd.DataFrame], base: str) -> Iterator[pd.DataFrame]:
+    """For each Parquet file path, its findings, or kind ``ok``; ``base`` is the lake's root."""
     declared = {f.name: f.dataType for f in SOURCE_SCHEMA.fields}
     for batch in batches:
         out = []
         for path in batch["path"]:
-            with _open_file(path) as file:
+            with _open_file(path) as source:
                 try:
-                    schema = pq.read_schema(file)
+                    file = pq.ParquetFile(source)
+                    schema = file.schema_arrow
                 except (pa.ArrowException, EOFError):
                     out.append((path, "unreadable", 0))
                     continue
-            stored = {name: schema.field(name).type for name in schema.names}
-            kinds = []
-            if any(n in stored and not _arrow_matches(stored[n], t) for n, t in declared.items()):
-                kinds.append("type_conflict")
-            if any(n not in stored for n in declared):
-                kinds.append("missing_column")
-            out.extend((path, k, 0) for k in kinds or ["ok"])
+                stored = {name: schema.field(name).type for name in schema.names}
+                found = []
+                if any(n in stored and not _arrow_matches(stored[n], t) for n, t in declared.items()):
+                    found.append(("type_conflict", 0))
+                elif re.fullmatch(r"date=[^/]*/hour=[^/]*/[^/]*", path.removeprefix(base)):
+                    misplaced, _ = count_misplaced(file, _partition_hour(path))
+                    if misplaced:
+                        found.append(("misplaced_rows", misplaced))
+                if any(n not in stored for n in declared):
+                    found.append(("missing_column", 0))
+            out.extend((path, *f) for f in found or [("ok", 0)])
         yield pd.DataFrame(out, columns=["path", "kind", "detail"])
 
 
@@ -128,53 +161,18 @@ def list_visible_files(spark: SparkSession, root: str, modified_after: dt.dateti
 
 
 def check_files(spark: SparkSession, root: str, modified_after: dt.datetime | None = None) -> DataFrame:
-    """File-level findings with absolute paths, plus kind ``ok`` for clean Parquet files."""
+    """All findings with absolute paths, plus kind ``ok`` for clean Parquet files."""
+    base = fs.qualify(spark, root) + "/"
     files = list_visible_files(spark, root, modified_after)
     stray = files.where(~F.col("path").endswith(".parquet")).select(
         "path", F.lit("stray_file").alias("kind"), F.lit(0).cast("bigint").alias("detail")
     )
     footers = files.where(F.col("path").endswith(".parquet")).select("path").mapInPandas(
-        _check_footers, FINDING_SCHEMA
+        lambda batches: _check_files(batches, base), FINDING_SCHEMA
     )
     return stray.unionByName(footers)
 
 
-def misplaced_by_file(
-    spark: SparkSession, root: str, skip: list[str], modified_after: dt.datetime | None = None
-) -> DataFrame:
-    """Per data file, rows whose start date or hour differs from its directory (NULL start counts).
-
-    The lake's ``date=*/hour=*/*.parquet`` files are scanned for ``start_time``
-    only; files in ``skip`` (those that cannot be read as declared) are excluded by
-    a predicate on the file path, which prunes them before any is opened.
-    """
-    from ridelake.sources.lake import read_lake
-
-    rows = read_lake(spark, root).select(
-        "start_time",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("_modified"),
-    )
-    if modified_after is not None:
-        # A predicate on file metadata prunes older files before any is opened.
-        rows = rows.where(F.col("_modified") > F.lit(modified_after).cast("timestamp"))
-    if skip:
-        rows = rows.where(~F.col("file_path").isin(skip))
-    dir_date = F.regexp_extract("file_path", r"/date=([^/]*)/", 1)
-    dir_hour = F.regexp_extract("file_path", r"/hour=([^/]*)/", 1)
-    wrong = (
-        F.col("start_time").isNull()
-        | (F.date_format("start_time", "yyyy-MM-dd") != dir_date)
-        | (hour_text("start_time") != dir_hour)
-    )
-    return (
-        rows.groupBy(F.col("file_path").alias("path"))
-        .agg(F.count_if(wrong).alias("detail"))
-        .where(F.col("detail") > 0)
-        .select("path", F.lit("misplaced_rows").alias("kind"), "detail")
-    )
-
-
 def validate_lake(spark: SparkSession, root: str, modified_after: dt.datetime | None = None) -> DataFrame:
     """All findings under ``root``, paths relative to it; a clean lake gives no rows.
 
@@ -184,14 +182,10 @@ def validate_lake(spark: SparkSession, root: str, modified_after: dt.datetime |
     if not fs.exists(spark, root):
         return spark.createDataFrame([], FINDING_SCHEMA)
     base = fs.qualify(spark, root) + "/"
-    # Footers are read once.  The findings are checkpointed rather than cached: a
+    # Files are opened once.  The findings are checkpointed rather than cached: a
     # cached plan would be reused by the next validation of the same root and
     # serve a stale file listing.
-    checked = check_files(spark, root, modified_after).checkpoint(eager=True)
-    blocked = [r["path"] for r in checked.where(F.col("kind").isin(*BLOCKING_KINDS)).select("path").distinct().collect()]
-    findings = checked.where(F.col("kind") != "ok")
-    if fs.glob(spark, f"{root}/date=*/hour=*/*.parquet"):
-        findings = findings.unionByName(misplaced_by_file(spark, root, blocked, modified_after))
+    findings = check_files(spark, root, modified_after).where("kind != 'ok'").checkpoint(eager=True)
     relative = F.when(F.col("path").startswith(base), F.expr(f"substring(path, {len(base) + 1})")).otherwise(
         F.col("path")
     )

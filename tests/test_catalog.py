@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,7 +167,6 @@ def test_update_adds_missing_declared_columns_in_place(spark, nine, workdir):
 
 
 def test_validation_since_a_time_checks_only_newer_files(spark, nine, workdir):
-    import datetime as dt
     import time
 
     loads.ingest_day(spark, nine, "2024-01-31", workdir)
@@ -214,3 +216,23 @@ def test_loaded_days_alone_are_analysed(spark, nine, workdir):
     rest = nine.where("start_time >= TIMESTAMP_NTZ '2024-02-01 00:00:00'")
     got = lakeops.ingest_register_analyze(spark, rest, "2024-01-31", "2024-02-01", workdir, _name(), lag_days=0)
     assert [str(r["date"]) for r in got.select("date").collect()] == ["2024-02-01"]
+
+
+def test_row_groups_are_read_only_where_statistics_prove_nothing(tmp_path):
+    hour = dt.datetime(2024, 2, 29, 7)
+    fits = [hour, hour + dt.timedelta(minutes=59, seconds=59, microseconds=999_999)]
+    groups = [fits, [hour + dt.timedelta(hours=1), *fits], [None, *fits], [hour - dt.timedelta(microseconds=1)], fits]
+
+    def count(groups, at, unit="us", **options):
+        schema = pa.schema([("trip_id", pa.string()), ("start_time", pa.timestamp(unit))])
+        path = tmp_path / "part.parquet"
+        with pq.ParquetWriter(path, schema, **options) as writer:
+            for starts in groups:
+                writer.write_table(pa.table([pa.array(["t"] * len(starts)), pa.array(starts, schema.field(1).type, safe=False)], schema=schema))
+        return validation.count_misplaced(pq.ParquetFile(path), at)
+
+    assert count(groups, hour) == (3, 3)
+    assert count([fits] * 4, hour) == count([fits] * 4, hour, unit="ms") == (0, 0)
+    assert count(groups, hour, write_statistics=False) == (3, 5)
+    assert count(groups, None) == (sum(map(len, groups)), 0)
+    assert count([], hour) == (0, 0)

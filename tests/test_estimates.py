@@ -169,3 +169,13 @@ def test_sample_does_not_depend_on_how_files_are_split(spark, trips):
     finally:
         spark.conf.set(split, before)
     assert samples[0] and samples[0] == samples[1]
+
+
+def test_days_in_files_of_one_name_are_sampled_independently(spark, trips, workdir):
+    day = F.expr("timestamp_ntz '2024-01-01' + make_interval(0, 0, 0, int(monotonically_increasing_id() % 20))")
+    rows = trips.limit(10_000).coalesce(1).withColumn("start_time", day)
+    rows.withColumn("date", F.to_date("start_time")).write.partitionBy("date").parquet(f"{workdir}/days")
+    days = spark.read.parquet(f"{workdir}/days")
+    assert days.select(F.element_at(F.split("_metadata.file_path", "/"), -1)).distinct().count() == 1
+    kept = [r["count"] for r in approx.trip_sample_per_day(days, 0.05).groupBy("date").count().collect()]
+    assert len(kept) == 20 and len(set(kept)) > 3
