@@ -4,9 +4,10 @@ Candidates are found as in the Apriori algorithm: a phrase can only be frequent
 parts are.  A first pass adds up occurrences in hashed buckets, so a bucket's total is never
 less than the count of a phrase in it.  A second pass lists the phrases all of whose parts
 lie in buckets with enough occurrences.  These candidates go into double-array tries, which
-are broadcast, and a third pass counts them exactly: all positions of a block of text start
-in the trie's root and take one byte per step together, and the states reached at the ends of
-words are counted.  The counts of all tasks are then summed.
+are broadcast, and a pass for each trie counts its phrases exactly: the positions of a block of
+text start in the trie's root and take one byte per step together, and the states reached at the
+ends of words are counted.  A phrase's first two words decide its trie, so each position is
+followed in no more than two tries, however many there are.  The counts of all tasks are then summed.
 """
 
 from __future__ import annotations
@@ -65,6 +66,11 @@ class Pieces:
             here = slice(0, n - k + 1)
             yield mix(shingle_hashes(hashes, k) + language[self.text[here]] + np.uint64(k)), self.breaks[k - 1 :][: n - k + 1] == self.breaks[here]
 
+    def beginnings(self, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the first word and of the first two words at each word; the last has no second one."""
+        one, two = ([(hashes >> np.uint64(33)).astype(np.int64) for hashes, _ in self.phrases(2, language)] * 2)[:2]
+        return one, np.append(two, one[-1])[: len(one)]
+
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words, each followed by a space or, at the end of its piece, a line feed; and where each starts."""
         lengths = self.words.ends - self.words.starts
@@ -147,6 +153,7 @@ def _list_candidates(marks, slices: int, longest: int, batches: Iterator[pa.Reco
     marks, seen = marks.value, np.zeros(0, dtype=np.uint64)
     for pieces, names, number in _blocks(batches):
         out, starts = pieces.spaced()
+        beginnings = np.stack(pieces.beginnings(_salts(names)[number]))
         frequent, found = np.zeros(0, dtype=bool), []
         for k, (hashes, whole) in enumerate(pieces.phrases(longest, _salts(names)[number]), 1):
             bucket = _bucket(hashes, slices)
@@ -168,10 +175,11 @@ def _list_candidates(marks, slices: int, longest: int, batches: Iterator[pa.Reco
         phrases = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text))
         language = pa.array(names, pa.string())
         yield pa.RecordBatch.from_arrays(
-            [language.take(pa.array(number[pieces.text[at]])), phrases, pa.nulls(len(at), pa.int64())], names=["lang", "phrase", "n"]
+            [language.take(pa.array(number[pieces.text[at]])), phrases, pa.array(beginnings[np.minimum(k, 2) - 1, at]), pa.nulls(len(at), pa.int64())],
+            names=["lang", "phrase", "beginning", "n"],
         )
         words = np.bincount(number[pieces.text], minlength=len(names))
-        yield pa.RecordBatch.from_arrays([language, pa.nulls(len(names), pa.string()), pa.array(words)], names=["lang", "phrase", "n"])
+        yield pa.RecordBatch.from_arrays([language, pa.nulls(len(names), pa.string()), pa.nulls(len(names), pa.int64()), pa.array(words)], names=["lang", "phrase", "beginning", "n"])
 
 
 def _grow_trie(phrases: pa.Table) -> pa.Table:
@@ -189,8 +197,8 @@ def _grow_trie(phrases: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.int64(), pa.binary()))], names=["shard", "name", "first", "data"])
 
 
-def _count_phrases(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each phrase of a trie in the task's texts."""
+def _count_phrases(shared, shard: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each phrase of trie ``shard`` in the task's texts."""
     trie, ids = shared.value
     counts, held = np.zeros(len(ids), dtype=np.int64), []
 
@@ -203,7 +211,8 @@ def _count_phrases(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         out, starts = pieces.spaced()
         roots = np.array([trie.find(name.encode() + _AFTER_LANGUAGE) for name in names])
         states = roots[number[pieces.text]]
-        at = np.flatnonzero(states >= 0)
+        one, two = pieces.beginnings(_salts(names)[number])
+        at = np.flatnonzero((states >= 0) & ((one % shards == shard) | (two % shards == shard)))
         states, at = states[at], starts[at]
         while len(at):
             signs = out[at]
@@ -255,15 +264,15 @@ def _count_frequent(docs: DataFrame, longest: int, support: int) -> tuple[DataFr
     for r in filled.toLocalIterator():
         marks[r["slice"] << SLICE_BITS - 3 :][: 1 << SLICE_BITS - 3] = np.frombuffer(r["marks"], dtype=np.uint8)
     shared = spark.sparkContext.broadcast(marks)
-    listed = docs.mapInArrow(lambda b: _list_candidates(shared, slices, longest, b), "lang string, phrase string, n long")
-    listed = stored(listed.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id()), "phrase-candidates")
+    listed = docs.mapInArrow(lambda b: _list_candidates(shared, slices, longest, b), "lang string, phrase string, beginning long, n long")
+    listed = stored(listed.groupBy("lang", "phrase", "beginning").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id()), "phrase-candidates")
     shared.destroy()
     words = listed.where("phrase IS NULL").select("lang", "n")
-    candidates = listed.where("phrase IS NOT NULL").select("id", "lang", "phrase")
+    candidates = listed.where("phrase IS NOT NULL").select("id", "lang", "phrase", "beginning")
     length = candidates.agg(F.sum(F.octet_length("phrase") + F.octet_length("lang") + 1)).first()[0] or 0
     shards = -(-length // TRIE_BYTES)
     tries = stored(
-        candidates.withColumn("shard", F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(shards, 1))).cast("int"))
+        candidates.withColumn("shard", (F.col("beginning") % max(shards, 1)).cast("int")).drop("beginning")
         .groupBy("shard").applyInArrow(_grow_trie, "shard int, name string, first long, data binary"),
         "phrase-tries",
     )
@@ -276,7 +285,7 @@ def _count_frequent(docs: DataFrame, longest: int, support: int) -> tuple[DataFr
         if not len(arrays["id"]):
             continue
         shared = spark.sparkContext.broadcast((Trie(arrays["base"], arrays["check"], arrays["key"]), arrays["id"]))
-        found = docs.mapInArrow(lambda b, shared=shared: _count_phrases(shared, b), "id long, a long")
+        found = docs.mapInArrow(lambda b, shared=shared, shard=shard: _count_phrases(shared, shard, shards, b), "id long, a long")
         counts.append(stored(found.groupBy("id").agg(F.sum("a").alias("a")).where(F.col("a") >= support), "phrase-counts"))
         shared.destroy()
     if not counts:
