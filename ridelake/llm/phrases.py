@@ -153,7 +153,6 @@ def _list_candidates(marks, slices: int, longest: int, batches: Iterator[pa.Reco
     marks, seen = marks.value, np.zeros(0, dtype=np.uint64)
     for pieces, names, number in _blocks(batches):
         out, starts = pieces.spaced()
-        beginnings = np.stack(pieces.beginnings(_salts(names)[number]))
         frequent, found = np.zeros(0, dtype=bool), []
         for k, (hashes, whole) in enumerate(pieces.phrases(longest, _salts(names)[number]), 1):
             bucket = _bucket(hashes, slices)
@@ -175,11 +174,22 @@ def _list_candidates(marks, slices: int, longest: int, batches: Iterator[pa.Reco
         phrases = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text))
         language = pa.array(names, pa.string())
         yield pa.RecordBatch.from_arrays(
-            [language.take(pa.array(number[pieces.text[at]])), phrases, pa.array(beginnings[np.minimum(k, 2) - 1, at]), pa.nulls(len(at), pa.int64())],
-            names=["lang", "phrase", "beginning", "n"],
+            [language.take(pa.array(number[pieces.text[at]])), phrases, pa.nulls(len(at), pa.int64())], names=["lang", "phrase", "n"]
         )
         words = np.bincount(number[pieces.text], minlength=len(names))
-        yield pa.RecordBatch.from_arrays([language, pa.nulls(len(names), pa.string()), pa.nulls(len(names), pa.int64()), pa.array(words)], names=["lang", "phrase", "beginning", "n"])
+        yield pa.RecordBatch.from_arrays([language, pa.nulls(len(names), pa.string()), pa.array(words)], names=["lang", "phrase", "n"])
+
+
+def _choose_tries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each phrase the number of its trie, which its language and first two words decide."""
+    for batch in batches:
+        chosen = []
+        for pieces, names, number in _blocks(iter([batch])):
+            one, two = pieces.beginnings(_salts(names)[number])
+            first = pieces.words.first_word
+            chosen.append(np.where(np.diff(first) > 1, two[first[:-1]], one[first[:-1]]) % shards)
+        shard = pa.array(np.concatenate(chosen or [np.zeros(0)]), pa.int32(), safe=False)
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "lang", "text")), shard], names=["id", "lang", "phrase", "shard"])
 
 
 def _grow_trie(phrases: pa.Table) -> pa.Table:
@@ -264,15 +274,15 @@ def _count_frequent(docs: DataFrame, longest: int, support: int) -> tuple[DataFr
     for r in filled.toLocalIterator():
         marks[r["slice"] << SLICE_BITS - 3 :][: 1 << SLICE_BITS - 3] = np.frombuffer(r["marks"], dtype=np.uint8)
     shared = spark.sparkContext.broadcast(marks)
-    listed = docs.mapInArrow(lambda b: _list_candidates(shared, slices, longest, b), "lang string, phrase string, beginning long, n long")
-    listed = stored(listed.groupBy("lang", "phrase", "beginning").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id()), "phrase-candidates")
+    listed = docs.mapInArrow(lambda b: _list_candidates(shared, slices, longest, b), "lang string, phrase string, n long")
+    listed = stored(listed.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id()), "phrase-candidates")
     shared.destroy()
     words = listed.where("phrase IS NULL").select("lang", "n")
-    candidates = listed.where("phrase IS NOT NULL").select("id", "lang", "phrase", "beginning")
+    candidates = listed.where("phrase IS NOT NULL").select("id", "lang", "phrase")
     length = candidates.agg(F.sum(F.octet_length("phrase") + F.octet_length("lang") + 1)).first()[0] or 0
     shards = -(-length // TRIE_BYTES)
     tries = stored(
-        candidates.withColumn("shard", (F.col("beginning") % max(shards, 1)).cast("int")).drop("beginning")
+        candidates.withColumnRenamed("phrase", "text").mapInArrow(lambda b: _choose_tries(max(shards, 1), b), "id long, lang string, phrase string, shard int")
         .groupBy("shard").applyInArrow(_grow_trie, "shard int, name string, first long, data binary"),
         "phrase-tries",
     )
