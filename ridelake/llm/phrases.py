@@ -2,12 +2,12 @@
 
 Candidates are found as in the Apriori algorithm: a phrase can only be frequent if all its
 parts are.  A first pass adds up occurrences in hashed buckets, so a bucket's total is never
-less than the count of a phrase in it.  A second pass lists the phrases all of whose parts
-lie in buckets with enough occurrences.  These candidates go into double-array tries, which
-are broadcast, and a pass for each trie counts its phrases exactly: the positions of a block of
-text start in the trie's root and take one byte per step together, and the states reached at the
-ends of words are counted.  A phrase's first two words decide its trie, so each position is
-followed in no more than two tries, however many there are.  The counts of all tasks are then summed.
+less than the count of a phrase in it.  A second pass takes the phrases all of whose parts
+lie in buckets with enough occurrences.  The candidates of a few megabytes of text go into a
+double-array trie, which counts them in that text: the positions of a block start in the trie's
+root and take one byte per step together, and the states reached at the ends of words are
+counted.  The counts of all these groups of texts are then summed.  However many candidates
+there are, the texts are read twice and a task holds one trie.
 """
 
 from __future__ import annotations
@@ -32,10 +32,12 @@ SLICE_BITS = 22  # buckets are added up in slices of this many
 MOST_SLICES = 512  # a quarter of a gigabyte of marks; beyond it buckets are shared by more phrases
 BYTES_PER_BUCKET = 3  # of text, so that there are more buckets than words
 TRIE_BYTES = 6 << 20  # of phrases in one trie; its arrays take up to 14 times as much
+GROUP_BYTES = 16 << 20  # of text counted with one trie, where phrases repeat often
 SALTS = 64
 _HELD = 1 << 20
 _AFTER_LANGUAGE = b"\xff"  # a byte that no text holds
 _SPACE, _BREAK = 32, 10
+_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 _SIGNS = LOWER.copy()
 _SIGNS[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
@@ -66,11 +68,6 @@ class Pieces:
             here = slice(0, n - k + 1)
             yield mix(shingle_hashes(hashes, k) + language[self.text[here]] + np.uint64(k)), self.breaks[k - 1 :][: n - k + 1] == self.breaks[here]
 
-    def beginnings(self, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the first word and of the first two words at each word; the last has no second one."""
-        one, two = ([(hashes >> np.uint64(33)).astype(np.int64) for hashes, _ in self.phrases(2, language)] * 2)[:2]
-        return one, np.append(two, one[-1])[: len(one)]
-
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words, each followed by a space or, at the end of its piece, a line feed; and where each starts."""
         lengths = self.words.ends - self.words.starts
@@ -148,96 +145,94 @@ def _mark_buckets(support: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield marks()
 
 
-def _list_candidates(marks, slices: int, longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases all of whose parts may be frequent, about once per task; rows without a phrase count the words."""
-    marks, seen = marks.value, np.zeros(0, dtype=np.uint64)
-    for pieces, names, number in _blocks(batches):
+def _may_be_frequent(pieces: Pieces, marks: np.ndarray, slices: int, longest: int, language: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases all of whose parts lie in full buckets: ``(hash, first word, number of words)`` of each occurrence."""
+    frequent, found = np.zeros(0, dtype=bool), []
+    for k, (hashes, whole) in enumerate(pieces.phrases(longest, language), 1):
+        bucket = _bucket(hashes, slices)
+        may = whole & (marks[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0)
+        if k > 1:
+            may &= frequent[:-1] & frequent[1:]
+        at = np.flatnonzero(may)
+        found.append((hashes[at], at, np.full(len(at), k)))
+        frequent = may
+    hashes, at, k = (np.concatenate(c) for c in zip(*found))
+    return hashes, at, k
+
+
+class _Group:
+    """Consecutive blocks of text whose candidates share a trie."""
+
+    def __init__(self) -> None:
+        self.seen = np.zeros(0, dtype=np.uint64)
+        self.keys: list[pa.Table] = []  # the candidates, each once
+        self.walks: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]] = []
+        self.key_bytes = self.text_bytes = 0
+
+    def add(self, pieces: Pieces, names: list[str], number: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
         out, starts = pieces.spaced()
-        frequent, found = np.zeros(0, dtype=bool), []
-        for k, (hashes, whole) in enumerate(pieces.phrases(longest, _salts(names)[number]), 1):
-            bucket = _bucket(hashes, slices)
-            may = whole & (marks[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0)
-            if k > 1:
-                may &= frequent[:-1] & frequent[1:]
-            at = np.flatnonzero(may)
-            found.append((hashes[at], at, np.full(len(at), k)))
-            frequent = may
-        hashes, at, k = (np.concatenate(c) for c in zip(*found))
+        hashes, at, k = found
+        begins = at[k == 1]
+        self.walks.append((out, starts[begins].astype(np.int32 if len(out) < 1 << 31 else np.int64), number[pieces.text[begins]], names))
+        self.text_bytes += len(out)
         hashes, once = np.unique(hashes, return_index=True)
-        place = np.minimum(np.searchsorted(seen, hashes), max(len(seen) - 1, 0))
-        new = seen[place] != hashes if len(seen) else np.ones(len(hashes), dtype=bool)
-        seen = hashes[new] if len(seen) > _HELD else np.sort(np.concatenate((seen, hashes[new])))
-        at, k = at[once[new]], k[once[new]]
+        if len(self.seen):
+            new = self.seen[np.minimum(np.searchsorted(self.seen, hashes), len(self.seen) - 1)] != hashes
+            hashes, once = hashes[new], once[new]
+        self.seen = np.sort(np.concatenate((self.seen, hashes)))
+        at, k = at[once], k[once]
         begin, size = starts[at], starts[at + k] - 1 - starts[at]
         offsets = np.concatenate(([0], np.cumsum(size)))
         text = out[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], size)]
-        phrases = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text))
-        language = pa.array(names, pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [language.take(pa.array(number[pieces.text[at]])), phrases, pa.nulls(len(at), pa.int64())], names=["lang", "phrase", "n"]
-        )
-        words = np.bincount(number[pieces.text], minlength=len(names))
-        yield pa.RecordBatch.from_arrays([language, pa.nulls(len(names), pa.string()), pa.array(words)], names=["lang", "phrase", "n"])
-
-
-def _choose_tries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each phrase the number of its trie, which its language and first two words decide."""
-    for batch in batches:
-        chosen = []
-        for pieces, names, number in _blocks(iter([batch])):
-            one, two = pieces.beginnings(_salts(names)[number])
-            first = pieces.words.first_word
-            chosen.append(np.where(np.diff(first) > 1, two[first[:-1]], one[first[:-1]]) % shards)
-        shard = pa.array(np.concatenate(chosen or [np.zeros(0)]), pa.int32(), safe=False)
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "lang", "text")), shard], names=["id", "lang", "phrase", "shard"])
-
-
-def _grow_trie(phrases: pa.Table) -> pa.Table:
-    """The arrays of the trie of some phrases, in pieces."""
+        phrases = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(text))
+        language = pa.array(names, pa.large_string()).take(pa.array(number[pieces.text[at]]))
+        self.keys.append(pa.table({"lang": language, "phrase": phrases}))
+        self.key_bytes += len(text)
+
+    def counts(self) -> Iterator[pa.RecordBatch]:
+        """Occurrences of each candidate in the group's texts."""
+        phrases = pa.concat_tables(self.keys)
+        self.keys, self.seen = [], self.seen[:0]
+        phrases, trie = _grow_trie(phrases)
+        times = np.zeros(len(phrases), dtype=np.int64)
+        for out, at, number, names in self.walks:
+            roots = np.array([trie.find(name.encode() + _AFTER_LANGUAGE) for name in names])
+            states, held = roots[number], []
+            at, states = at[states >= 0], states[states >= 0]
+            while len(at):
+                signs = out[at]
+                keys = trie.key[states[(signs == _SPACE) | (signs == _BREAK)]]
+                held.append(keys[keys >= 0])
+                alive, states = trie.step(states, signs)
+                at = at[alive] + 1
+            if held:
+                times += np.bincount(np.concatenate(held), minlength=len(times))
+        yield from phrases.append_column("n", pa.array(times)).cast(_COUNTED).to_batches(max_chunksize=1 << 16)
+
+
+def _grow_trie(phrases: pa.Table) -> tuple[pa.Table, Trie]:
+    """The phrases in order, and their trie; each is numbered by its row."""
     keys = pc.binary_join_element_wise(*(phrases.column(c).cast(pa.large_binary()) for c in ("lang", "phrase")), pa.scalar(_AFTER_LANGUAGE, pa.large_binary()))
     order = pc.sort_indices(keys)
-    keys = keys.take(order).combine_chunks()
-    if isinstance(keys, pa.ChunkedArray):
-        keys = pa.concat_arrays(keys.chunks)
+    keys = pa.concat_arrays(keys.take(order).chunks)
     _, offsets, data = keys.buffers()
-    trie = build_trie(np.frombuffer(data, dtype=np.uint8), np.frombuffer(offsets, dtype=np.int64)[: len(keys) + 1])
-    arrays = {"base": trie.base, "check": trie.check, "key": trie.key, "id": phrases.column("id").take(order).to_numpy()}
-    shard, step = phrases.column("shard")[0].as_py(), 4 << 20
-    rows = [(shard, name, i, a[i : i + step // 8].tobytes()) for name, a in arrays.items() for i in range(0, len(a), step // 8)]
-    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.int64(), pa.binary()))], names=["shard", "name", "first", "data"])
-
+    return phrases.take(order), build_trie(np.frombuffer(data, dtype=np.uint8), np.frombuffer(offsets, dtype=np.int64)[: len(keys) + 1])
 
-def _count_phrases(shared, shard: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each phrase of trie ``shard`` in the task's texts."""
-    trie, ids = shared.value
-    counts, held = np.zeros(len(ids), dtype=np.int64), []
-
-    def add() -> None:
-        nonlocal counts
-        counts += np.bincount(np.concatenate(held), minlength=len(ids))
-        held.clear()
 
+def _count_candidates(marks, slices: int, longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the phrases that may be frequent, for each group of texts; rows without a phrase count the words."""
+    marks, group = marks.value, _Group()
     for pieces, names, number in _blocks(batches):
-        out, starts = pieces.spaced()
-        roots = np.array([trie.find(name.encode() + _AFTER_LANGUAGE) for name in names])
-        states = roots[number[pieces.text]]
-        one, two = pieces.beginnings(_salts(names)[number])
-        at = np.flatnonzero((states >= 0) & ((one % shards == shard) | (two % shards == shard)))
-        states, at = states[at], starts[at]
-        while len(at):
-            signs = out[at]
-            keys = trie.key[states[(signs == _SPACE) | (signs == _BREAK)]]
-            held.append(keys[keys >= 0])
-            alive, states = trie.step(states, signs)
-            at = at[alive] + 1
-        if sum(map(len, held)) >= _HELD:
-            add()
-    if held:
-        add()
-    found = np.flatnonzero(counts)
-    for i in range(0, len(found), 1 << 16):
-        some = found[i : i + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some])], names=["id", "a"])
+        words = np.bincount(number[pieces.text], minlength=len(names))
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.nulls(len(names), pa.string()), pa.array(words)], schema=_COUNTED)
+        found = _may_be_frequent(pieces, marks, slices, longest, _salts(names)[number])
+        if len(found[0]):
+            group.add(pieces, names, number, found)
+        if group.key_bytes >= TRIE_BYTES or group.text_bytes >= GROUP_BYTES:
+            yield from group.counts()
+            group = _Group()
+    if group.walks:
+        yield from group.counts()
 
 
 @contextmanager
@@ -274,36 +269,11 @@ def _count_frequent(docs: DataFrame, longest: int, support: int) -> tuple[DataFr
     for r in filled.toLocalIterator():
         marks[r["slice"] << SLICE_BITS - 3 :][: 1 << SLICE_BITS - 3] = np.frombuffer(r["marks"], dtype=np.uint8)
     shared = spark.sparkContext.broadcast(marks)
-    listed = docs.mapInArrow(lambda b: _list_candidates(shared, slices, longest, b), "lang string, phrase string, n long")
-    listed = stored(listed.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id()), "phrase-candidates")
+    parts = docs.mapInArrow(lambda b: _count_candidates(shared, slices, longest, b), "lang string, phrase string, n long")
+    counted = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= support))
+    counted = stored(counted, "frequent-phrases")
     shared.destroy()
-    words = listed.where("phrase IS NULL").select("lang", "n")
-    candidates = listed.where("phrase IS NOT NULL").select("id", "lang", "phrase")
-    length = candidates.agg(F.sum(F.octet_length("phrase") + F.octet_length("lang") + 1)).first()[0] or 0
-    shards = -(-length // TRIE_BYTES)
-    tries = stored(
-        candidates.withColumnRenamed("phrase", "text").mapInArrow(lambda b: _choose_tries(max(shards, 1), b), "id long, lang string, phrase string, shard int")
-        .groupBy("shard").applyInArrow(_grow_trie, "shard int, name string, first long, data binary"),
-        "phrase-tries",
-    )
-    counts = []
-    for shard in range(shards):
-        parts: dict[str, list[tuple[int, bytes]]] = {"base": [], "check": [], "key": [], "id": []}
-        for r in tries.where(F.col("shard") == shard).toLocalIterator():
-            parts[r["name"]].append((r["first"], r["data"]))
-        arrays = {n: np.frombuffer(b"".join(d for _, d in sorted(p)), dtype=np.int64 if n == "id" else np.int32) for n, p in parts.items()}
-        if not len(arrays["id"]):
-            continue
-        shared = spark.sparkContext.broadcast((Trie(arrays["base"], arrays["check"], arrays["key"]), arrays["id"]))
-        found = docs.mapInArrow(lambda b, shared=shared, shard=shard: _count_phrases(shared, shard, shards, b), "id long, a long")
-        counts.append(stored(found.groupBy("id").agg(F.sum("a").alias("a")).where(F.col("a") >= support), "phrase-counts"))
-        shared.destroy()
-    if not counts:
-        return spark.createDataFrame([], "lang string, phrase string, a long"), words
-    every = counts[0]
-    for more in counts[1:]:
-        every = every.unionByName(more)
-    return stored(candidates.join(every, "id").select("lang", "phrase", "a"), "frequent-phrases"), words
+    return counted.where("phrase IS NOT NULL").select("lang", "phrase", F.col("n").alias("a")), counted.where("phrase IS NULL").select("lang", "n")
 
 
 def mine_phrases(docs: DataFrame, longest: int = 3, support: int = 10, most: int = 2000) -> DataFrame:

@@ -67,6 +67,24 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, longest, support, most
     assert sorted(map(tuple, found.collect())) == _plain([r[1:] for r in rows], longest, support, most)
 
 
+def test_texts_are_read_as_often_with_many_tries(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(*r, "p", "i", "n") for r in _texts(7, 100)], DOCS).repartition(3).mapInArrow(counted, DOCS)
+    times = []
+    for trie_bytes in (1 << 24, 200):
+        monkeypatch.setattr(phrases, "TRIE_BYTES", trie_bytes)
+        before = read.value
+        mine_phrases(docs).collect()
+        times.append(read.value - before)
+    assert times[0] == times[1] > 0
+
+
 def test_no_texts_give_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], DOCS)).count() == 0
     assert mine_phrases(spark.createDataFrame([(1, "en", " ", "", "", "")], DOCS)).count() == 0
