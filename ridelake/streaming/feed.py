@@ -165,10 +165,13 @@ def start_ingest_to_lake(
     spark: SparkSession, source: str, lake_root: str, checkpoint: str, available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each new upsert (with a start time) to the lake, partitioned by date and two-digit hour."""
+    """Append each new upsert (with a start time) to the lake, partitioned by date and two-digit hour.
+
+    A batch adds one file to each hour that it has trips of.
+    """
     rows = _upserts(read_feed_stream(spark, source, max_files_per_trigger)).select(
         *SOURCE_COLUMNS, trip_date().alias("date"), hour_text().alias("hour")
-    )
+    ).repartition("date", "hour")
     w = (
         rows.writeStream.format("parquet")
         .partitionBy("date", "hour")

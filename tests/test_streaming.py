@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.streaming import feed as streams
 from tests.helpers import assert_same_rows, canonical, duck_tables
@@ -85,6 +86,13 @@ def test_stream_ingest_survives_restarts(spark, sf001, feed_parts, workdir, tmp_
     assert_same_rows(got, duck_tables(sf001), streams.STREAM_INGEST_FEED_SQL)
 
 
+def test_stream_ingest_writes_one_file_per_hour_and_batch(spark, sf001, workdir):
+    out = f"{workdir}/lake"
+    streams.run(streams.start_ingest_to_lake(spark, streams.feed_source(sf001), out, f"{workdir}/cp"))
+    files = streams.read_ingested_lake(spark, out).groupBy("date", "hour").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    assert files.agg(F.max("files")).first()[0] == 1
+
+
 def test_sessions_split_at_exactly_thirty_minutes(spark):
     from ridelake.operators.sessions import sessionize
     import datetime as dt
