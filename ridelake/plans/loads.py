@@ -25,7 +25,7 @@ from ridelake.schema import TRIP_SCHEMA
 from ridelake.sources import fs
 from ridelake.sources.lake import read_lake_days, read_lake_or_empty, replace_days
 from ridelake.sources.tables import read_table, read_trips
-from ridelake.sources.workspace import new_folder
+from ridelake.sources.workspace import held, new_folder
 
 
 def _as_date(day: str | dt.date) -> dt.date:
@@ -182,11 +182,14 @@ def resumable_range_load(
     empty = [d for d in todo if d not in with_rows]
     record_completed(spark, root, load_id, empty)
     pending = sorted(with_rows)
-    for i in range(0, len(pending), days_per_step):
-        step = pending[i : i + days_per_step]
-        rows = slice_days(trips, step[0], step[-1], cap).where(F.col("date").isin([F.lit(str(d)).cast("date") for d in step]))
-        replace_days(spark, rows, root)
-        record_completed(spark, root, load_id, step)
+    if pending:
+        # In order of time, so that each step reads its own days and not the whole source again.
+        ordered = cap_per_day(with_partition_columns(trips.where(days_filter(pending))), cap).repartitionByRange("start_time").sortWithinPartitions("start_time")
+        with held(ordered, "pending-days") as rows:
+            for i in range(0, len(pending), days_per_step):
+                step = pending[i : i + days_per_step]
+                replace_days(spark, rows.where(days_filter(step)), root)
+                record_completed(spark, root, load_id, step)
     lake = read_lake_or_empty(spark, root)
     return lake.where(F.col("date").between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date")))
 

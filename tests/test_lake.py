@@ -298,3 +298,52 @@ def test_a_repeated_feed_leaves_every_file(spark, nine, workdir):
     before = files()
     feed.apply_feed(spark, message, workdir)
     assert files() == before
+
+
+def _with_small_parts(spark, write):
+    """Run ``write`` where Spark splits and joins partitions above a few kilobytes, as it does with large ones in a large load."""
+    small = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        write()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _many_trips(spark):
+    """Made-up trips: 200 in each hour of ten days."""
+    start = F.expr("TIMESTAMP_NTZ '2024-03-01 00:00:00' + make_dt_interval(0, id % 240, id % 60)")
+    return spark.range(0, 48_000, 1, 8).select(F.col("id").cast("string").alias("trip_id"), start.alias("start_time"))
+
+
+def test_files_do_not_multiply_when_a_load_has_many_parts(spark, workdir):
+    _with_small_parts(spark, lambda: loads.lagged_incremental_load(spark, _many_trips(spark), "2024-09-17", "2024-09-26", workdir))
+    files = read_lake(spark, workdir).groupBy("date", "hour").agg(F.count_distinct("_metadata.file_path").alias("files"), F.count("*").alias("n"))
+    assert files.agg(F.count("*"), F.max("files"), F.sum("n")).first()[:] == (240, 1, 48_000)
+
+
+def test_resumable_load_reads_its_source_as_often_with_many_steps(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    trips = _many_trips(spark).mapInArrow(counted, "trip_id string, start_time timestamp_ntz")
+    times = []
+    for days in (10, 2):
+        before = read.value
+        loads.resumable_range_load(spark, trips, "2024-09-17", "2024-09-26", f"{workdir}-{days}", days_per_step=days)
+        times.append(read.value - before)
+    assert times[0] == times[1] > 0
+    assert lake_rows(spark, f"{workdir}-2") == lake_rows(spark, f"{workdir}-10")
