@@ -97,12 +97,13 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 10) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected connected components of ``(src, dst)`` edges; returns ``(node, component)``.
 
     Each node's label starts as its own id and repeatedly becomes the smallest
     label among itself and its neighbours, until no label changes; the label is
-    then the smallest id reachable from the node.
+    then the smallest id reachable from the node.  Every round is checkpointed, so that
+    the driver never holds the plans of several rounds inside each other.
     """
     und = (
         edges.select(F.col("src").alias("node"), "dst")
@@ -118,8 +119,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 10) -> DataFr
         .select("node", F.col("node").alias("label"))
         .checkpoint()
     )
-    held = None
-    for i in count(1):
+    while True:
         joined = labels.join(und, "node", "left")
         records = joined.select(
             F.explode(
@@ -136,12 +136,9 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 10) -> DataFr
             records.where(F.col("node").isNotNull())
             .groupBy("node")
             .agg(F.max("old").alias("old"), F.min("offer").alias("label"))
+            .checkpoint()
         )
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        if held is not None:
-            held.unpersist()
-        held = new
         labels = new.drop("old")
         if changed == 0:
             break
